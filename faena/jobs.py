@@ -291,3 +291,13 @@ def link_components(spark: SparkSession, root: str) -> DataFrame:
 
 def dependency_reach(spark: SparkSession, root: str) -> DataFrame:
     return graph.dependency_reach(_export(spark, root))
+
+
+# -- current-issue table ---------------------------------------------------------------
+
+def current_issues(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the export into the current-issue table at ``table`` and return it."""
+    from faena.plans import current
+
+    table = table or session.scratch_path(spark, "current_issues")
+    return current.merge_export(_export(spark, root), table)
