@@ -10,10 +10,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+SHARED = "export_tables.sql.part"
+
+
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file of this package."""
+    """Query name -> SQL text, for every ``.sql`` file of this package.
+
+    A file may start with ``WITH {export_tables},``: the placeholder is replaced
+    by the shared CTEs of ``export_tables.sql.part``.
+    """
+    here = resources.files(__name__)
+    shared = here.joinpath(SHARED).read_text(encoding="utf-8")
     out = {}
-    for entry in resources.files(__name__).iterdir():
+    for entry in here.iterdir():
         if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+            text = entry.read_text(encoding="utf-8")
+            out[entry.name[:-4]] = text.replace("{export_tables}", shared.strip())
     return dict(sorted(out.items()))
