@@ -26,26 +26,52 @@ def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
 def run_available(
     updates: DataFrame,
     checkpoint: str,
-    sink: str,
+    sink: str | None = None,
     output_mode: str = "update",
     name: str | None = None,
+    each_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Process everything available in the source, then stop (restartable)."""
+    """Process everything available in the source, then stop (restartable).
+
+    Each batch goes to ``each_batch`` when given, else to ``batch_writer(sink)``.
+    """
+    handler = each_batch or batch_writer(sink)
     writer = updates.writeStream.outputMode(output_mode).option(
         "checkpointLocation", checkpoint
-    ).foreachBatch(batch_writer(sink)).trigger(availableNow=True)
+    ).foreachBatch(handler).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
 
 
-def current(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The newest row of every key across the sink's batches."""
-    try:
-        rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def current(
+    spark: SparkSession,
+    sink: str,
+    keys: Sequence[str],
+    schema: str,
+    before_batch: int | None = None,
+) -> DataFrame:
+    """The newest row of every key across the sink's batches.
+
+    Rows whose ``deleted`` column is true are tombstones: the key is absent.
+    ``before_batch`` reads only earlier batches (used while writing a batch, so
+    a replayed batch sees exactly what it saw the first time).
+    """
+    if not exists(spark, sink):
+        return spark.createDataFrame([], schema).drop("deleted")
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink)
+    if before_batch is not None:
+        rows = rows.filter(F.col("batch_id") < before_batch)
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    out = rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    if "deleted" in values:
+        out = out.filter(~F.coalesce(F.col("deleted"), F.lit(False))).drop("deleted")
+    return out
+
+
+def exists(spark: SparkSession, sink: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))

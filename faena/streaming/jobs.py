@@ -39,34 +39,88 @@ def page_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
     ).parquet(folder)
 
 
-# -- last listed comment of every issue ---------------------------------------------
+# -- comment versions -----------------------------------------------------------------
 
-LAST_COMMENT_SCHEMA = (
-    "CLAVE string, comment_id bigint, comment_pos bigint, created timestamp_ntz, "
-    "author string, body string"
+VERSION_SCHEMA = (
+    "comment_id bigint, CLAVE string, comment_pos bigint, created timestamp_ntz, "
+    "author string, body string, deleted boolean"
 )
 
 
-def last_comment_updates(arrivals: DataFrame) -> DataFrame:
-    """Per issue, the greatest-position comment in its newest version so far.
+def comment_version_updates(arrivals: DataFrame) -> DataFrame:
+    """Newest version of every comment seen so far, emitted when it changes.
 
-    The state holds one struct per issue. Position leads the ordering, so a row
-    arriving later with a smaller position never replaces a greater one; among
-    copies of that comment, the newest export, edit and body win.
+    The state store keeps one struct per ``comment_id`` (newest export, then
+    newest edit, then greatest body), the same choice as the batch comment log.
+    The shuffle is on ``comment_id``, which spreads evenly however busy an
+    issue is.
     """
     v = comments_ops.comment_versions(arrivals)
     best = F.max(F.struct(
-        "comment_pos", "comment_id", "exported_at", "updated_at", "body", "created", "author"
+        "exported_at", "updated_at", "body", "CLAVE", "comment_pos", "created", "author"
     )).alias("m")
-    return v.groupBy("CLAVE").agg(best).select(
-        "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body"
+    return v.groupBy("comment_id").agg(best).select(
+        "comment_id", "m.CLAVE", "m.comment_pos", "m.created", "m.author", "m.body"
     )
 
 
+# -- last listed comment of every issue ---------------------------------------------
+
+LAST_COMMENT_SCHEMA = (
+    "CLAVE string, comment_id bigint, comment_pos bigint, created timestamp_ntz, "
+    "author string, body string, deleted boolean"
+)
+
+
+def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
+    """``foreachBatch`` handler keeping the last comment of every issue.
+
+    A batch holds the comments whose newest version changed. They are written
+    to the versions changelog; the issues they belong to now, and the issues
+    they belonged to before (a version may name another issue), are recomputed
+    from the current versions, and only those issues' rows are written.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(
+            "comment_id", "CLAVE", "comment_pos", "created", "author", "body",
+            F.lit(False).alias("deleted"),
+        )
+        previous = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA, before_batch=batch_id)
+        changelog.batch_writer(versions_sink)(changed, batch_id)
+        ids = changed.select("comment_id")
+        affected = changed.select("CLAVE").unionByName(
+            previous.join(ids, "comment_id", "left_semi").select("CLAVE")
+        ).distinct()
+        now = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA)
+        best = F.max_by(
+            F.struct("comment_id", "comment_pos", "created", "author", "body"),
+            F.struct("comment_pos", "comment_id"),
+        ).alias("m")
+        last = now.join(affected, "CLAVE", "left_semi").groupBy("CLAVE").agg(best).select(
+            "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body",
+            F.lit(False).alias("deleted"),
+        )
+        gone = affected.join(last, "CLAVE", "left_anti").select(
+            "CLAVE", F.lit(None).cast("bigint").alias("comment_id"),
+            F.lit(None).cast("bigint").alias("comment_pos"),
+            F.lit(None).cast("timestamp_ntz").alias("created"),
+            F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
+            F.lit(True).alias("deleted"),
+        )
+        changelog.batch_writer(last_sink)(last.unionByName(gone), batch_id)
+
+    return handle
+
+
 def stream_last_comment(spark: SparkSession, arrivals_folder: str, checkpoint: str, sink: str) -> DataFrame:
+    """Last listed comment of every issue, kept current from the comment stream."""
     session.prepare(spark)
-    changelog.run_available(last_comment_updates(comment_arrivals(spark, arrivals_folder)), checkpoint, sink)
-    return changelog.current(spark, sink, ["CLAVE"], LAST_COMMENT_SCHEMA)
+    versions, last = f"{sink}/versions", f"{sink}/last"
+    changelog.run_available(
+        comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
+        each_batch=last_comment_batch(spark, versions, last),
+    )
+    return changelog.current(spark, last, ["CLAVE"], LAST_COMMENT_SCHEMA)
 
 
 # -- comments per project and day ---------------------------------------------------
@@ -77,17 +131,17 @@ DAILY_COUNT_SCHEMA = "SOLUCION string, day date, comments bigint"
 def daily_comment_count_updates(arrivals: DataFrame) -> DataFrame:
     """Distinct comments per project and creation day, counted as they arrive.
 
-    Copies of a comment share its creation time, so the first copy seen decides
-    its day; later copies are dropped by the streaming deduplication on
-    ``comment_id`` (kept in the state store), however late they arrive.
+    A comment is counted once per (project, day): the streaming deduplication
+    keeps the (comment_id, project, day) triples already seen in the state
+    store, so repeated and edited copies never count twice, however late.
     """
-    first = arrivals.select(
-        "comment_id", "issue_key", scalars.parse_utc(F.col("created")).alias("created")
-    ).dropDuplicates(["comment_id"])
-    dated = first.filter(F.col("created").isNotNull())
-    return dated.groupBy(
-        scalars.project_of(F.col("issue_key")).alias("SOLUCION"), F.to_date("created").alias("day")
-    ).agg(F.count(F.lit(1)).alias("comments"))
+    rows = arrivals.select(
+        "comment_id",
+        scalars.project_of(F.col("issue_key")).alias("SOLUCION"),
+        F.to_date(scalars.parse_utc(F.col("created"))).alias("day"),
+    ).filter(F.col("day").isNotNull())
+    first = rows.dropDuplicates(["comment_id", "SOLUCION", "day"])
+    return first.groupBy("SOLUCION", "day").agg(F.count(F.lit(1)).alias("comments"))
 
 
 def stream_daily_comment_counts(spark: SparkSession, arrivals_folder: str, checkpoint: str, sink: str) -> DataFrame:
@@ -101,23 +155,38 @@ def stream_daily_comment_counts(spark: SparkSession, arrivals_folder: str, check
 # -- recent comments on the blockers ------------------------------------------------
 
 BLOCKER_COMMENT_SCHEMA = (
-    "comment_id bigint, CLAVE string, created timestamp_ntz, author string, body string"
+    "comment_id bigint, CLAVE string, created timestamp_ntz, author string, body string, deleted boolean"
 )
 
 
-def blocker_comment_updates(arrivals: DataFrame, blocker_keys: DataFrame) -> DataFrame:
-    """Newest version of every arriving comment on a blocking issue.
+def blocker_comment_batch(spark: SparkSession, blocker_keys: DataFrame, sink: str):
+    """``foreachBatch`` handler keeping the comments whose newest version is on a blocker.
 
-    The blocker keys are a static table joined to each micro-batch; the state
-    keeps one version per comment, so an edited copy replaces the earlier one.
+    A changed comment on a blocker is written; a changed comment that was on a
+    blocker before but no longer is gets a tombstone. Only the (small) sink of
+    blocker comments is read, never the whole comment log.
     """
-    v = comments_ops.comment_versions(arrivals)
     keys = blocker_keys.select(F.col("CLAVE_BLOQUEO").alias("_k"))
-    on_blockers = v.join(keys, F.col("CLAVE") == F.col("_k"), "left_semi")
-    best = F.max(F.struct("exported_at", "updated_at", "body", "CLAVE", "created", "author")).alias("m")
-    return on_blockers.groupBy("comment_id").agg(best).select(
-        "comment_id", "m.CLAVE", "m.created", "m.author", "m.body"
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        on = batch.join(keys, F.col("CLAVE") == F.col("_k"), "left_semi").select(
+            "comment_id", "CLAVE", "created", "author", "body", F.lit(False).alias("deleted")
+        )
+        off = batch.join(keys, F.col("CLAVE") == F.col("_k"), "left_anti").select("comment_id")
+        if changelog.exists(spark, sink):
+            before = changelog.current(spark, sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA, before_batch=batch_id)
+            off = off.join(before.select("comment_id"), "comment_id", "left_semi")
+        else:
+            off = off.limit(0)
+        tomb = off.select(
+            "comment_id", F.lit(None).cast("string").alias("CLAVE"),
+            F.lit(None).cast("timestamp_ntz").alias("created"),
+            F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
+            F.lit(True).alias("deleted"),
+        )
+        changelog.batch_writer(sink)(on.unionByName(tomb), batch_id)
+
+    return handle
 
 
 def stream_blocker_comments(
@@ -132,8 +201,12 @@ def stream_blocker_comments(
     """Recent comments on the blockers, kept current from the comment stream."""
     ex = Export(spark, export_root, config.ReportConfig(as_of=as_of, lookback_days=days))
     keys = reports.blocker_keys(ex)
+    staged = session.scratch_path(spark, "blocker_keys")
+    keys.write.mode("overwrite").parquet(staged)
+    keys = spark.read.parquet(staged)
     changelog.run_available(
-        blocker_comment_updates(comment_arrivals(spark, arrivals_folder), keys), checkpoint, sink
+        comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
+        each_batch=blocker_comment_batch(spark, keys, sink),
     )
     latest = changelog.current(spark, sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA)
     threshold = F.lit(as_of - timedelta(days=days)).cast("timestamp_ntz")
