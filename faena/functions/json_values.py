@@ -18,29 +18,54 @@ def value_at(bag: Column, field_id: str) -> Column:
     return F.try_variant_get(bag, f"$['{field_id}']", "variant")
 
 
+def fields_struct(bag: Column, field_ids) -> Column:
+    """All requested fields of a bag as one struct of variants, read in one pass.
+
+    An absent field is SQL NULL; a field present with JSON null is a variant null.
+    """
+    members = ", ".join(f"`{fid}`: variant" for fid in field_ids)
+    return F.try_variant_get(bag, "$", f"struct<{members}>")
+
+
 def _text(v: Column) -> Column:
     return F.when(~F.is_variant_null(v), v.cast("string"))
 
 
-def _member(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+# An object's candidate keys read in one step: an absent key is SQL NULL, a key
+# present with JSON null is a variant null, so presence is ``isNotNull``.
+NAMED = "struct<name: variant, value: variant, id: variant>"
 
 
 def _object_or_scalar(v: Column) -> Column:
-    name, value, ident = _member(v, "name"), _member(v, "value"), _member(v, "id")
+    obj = F.try_variant_get(v, "$", NAMED)
     return (
-        F.when(name.isNotNull(), _text(name))
-        .when(value.isNotNull(), _text(value))
-        .when(ident.isNotNull(), _text(ident))
+        F.when(obj["name"].isNotNull(), _text(obj["name"]))
+        .when(obj["value"].isNotNull(), _text(obj["value"]))
+        .when(obj["id"].isNotNull(), _text(obj["id"]))
         .otherwise(_text(v))
     )
 
 
 def normalise_value(v: Column) -> Column:
     """Variant field value -> normalised text (see the module docstring)."""
-    items = F.try_variant_get(v, "$", "array<variant>")
+    return normalise_parts(v, F.try_variant_get(v, "$", NAMED), F.try_variant_get(v, "$", "array<variant>"))
+
+
+def value_parts(v: Column) -> tuple[Column, Column]:
+    """The object keys and the list items of a value, to be projected once."""
+    return F.try_variant_get(v, "$", NAMED), F.try_variant_get(v, "$", "array<variant>")
+
+
+def normalise_parts(v: Column, obj: Column, items: Column) -> Column:
+    """Normalised text from a value and its already extracted keys and items."""
     joined = F.array_join(
         F.filter(F.transform(items, _object_or_scalar), lambda x: x.isNotNull()), ", "
     )
-    text = F.when(items.isNotNull(), joined).otherwise(_object_or_scalar(v))
+    text = (
+        F.when(items.isNotNull(), joined)
+        .when(obj["name"].isNotNull(), _text(obj["name"]))
+        .when(obj["value"].isNotNull(), _text(obj["value"]))
+        .when(obj["id"].isNotNull(), _text(obj["id"]))
+        .otherwise(_text(v))
+    )
     return F.nullif(text, F.lit(""))

@@ -84,23 +84,35 @@ def select_fields(listed: DataFrame, field_ids=config.REQUESTED_FIELDS) -> DataF
 def flatten(listed: DataFrame, keep_links: bool = False) -> DataFrame:
     """One flat row per listing, each requested field normalised under its column.
 
-    With ``keep_links`` the typed ``issuelinks`` list is kept as ``links``, read
-    from the same parse of the bag, so link edges need no second JSON pass.
+    The bag is parsed once and its requested fields read in one step into a
+    struct; each column is then normalised from its own struct member. With
+    ``keep_links`` the typed ``issuelinks`` list is kept as ``links``, from the
+    same parse, so link edges need no second JSON pass.
     """
     from faena.schemas import ISSUE_LINKS
 
-    bag = F.try_parse_json("fields")
+    ids = [fid for _, fid in config.FIELD_COLUMNS] + (["issuelinks"] if keep_links else [])
+    staged = listed.select(
+        "issue_pos", "key",
+        json_values.fields_struct(F.try_parse_json("fields"), ids).alias("f"),
+    )
+    parts: list[Column] = [F.col("issue_pos"), F.col("key")]
     cols: list[Column] = [F.col("issue_pos"), F.col("key").alias("CLAVE")]
-    for column, fid in config.FIELD_COLUMNS:
-        value = json_values.value_at(F.col("bag"), fid)
+    for i, (column, fid) in enumerate(config.FIELD_COLUMNS):
+        value = F.col("f")[fid]
         if column in config.SECONDS_COLUMNS:
-            cols.append(F.try_variant_get(value, "$", "bigint").alias(column))
+            parts.append(F.try_variant_get(value, "$", "bigint").alias(f"_s{i}"))
+            cols.append(F.col(f"_s{i}").alias(column))
         else:
-            cols.append(json_values.normalise_value(value).alias(column))
+            obj, items = json_values.value_parts(value)
+            parts += [value.alias(f"_v{i}"), obj.alias(f"_o{i}"), items.alias(f"_a{i}")]
+            cols.append(json_values.normalise_parts(
+                F.col(f"_v{i}"), F.col(f"_o{i}"), F.col(f"_a{i}")
+            ).alias(column))
     if keep_links:
-        links = json_values.value_at(F.col("bag"), "issuelinks")
-        cols.append(F.try_variant_get(links, "$", ISSUE_LINKS).alias("links"))
-    return listed.withColumn("bag", bag).select(*cols)
+        parts.append(F.try_variant_get(F.col("f")["issuelinks"], "$", ISSUE_LINKS).alias("links"))
+        cols.append(F.col("links"))
+    return staged.select(*parts).select(*cols)
 
 
 # -- typed issues -------------------------------------------------------------------

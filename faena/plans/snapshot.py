@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,12 @@ class Export:
         spark: SparkSession,
         root: str,
         cfg: config.ReportConfig | None = None,
+        reuse: bool = True,
     ) -> None:
         self.spark = session.prepare(spark)
         self.root = root
         self.cfg = cfg or config.ReportConfig()
+        self.reuse = reuse
         self.comment_dates = Observation("comment_dates")
         self._staged: dict[str, DataFrame] = {}
 
@@ -75,7 +78,15 @@ class Export:
 
     @cached_property
     def _issues_unstaged(self) -> DataFrame:
-        return ingest.clean(ingest.flatten(self.listings, keep_links=True), self.cfg)
+        """Typed listings; persisted (memory, spilling to disk) when ``reuse`` is on.
+
+        A report reads the typed issues in several branches (the register uses
+        them for its rows, its blocked keys and its links); persisting makes one
+        job parse each JSON bag once. Lost cached blocks are recomputed from the
+        export by Spark. ``stage()`` writes the table instead, for a whole run.
+        """
+        issues = ingest.clean(ingest.flatten(self.listings, keep_links=True), self.cfg)
+        return issues.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else issues
 
     @property
     def clean(self) -> DataFrame:
@@ -126,6 +137,8 @@ class Export:
             path = f"{folder}/{name}"
             df.write.mode("overwrite").parquet(path)
             self._staged[name] = self.spark.read.parquet(path)
+            if df.is_cached:
+                df.unpersist()
         try:
             metrics = self.comment_dates.get
             log.warning(
