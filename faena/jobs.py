@@ -301,3 +301,12 @@ def current_issues(spark: SparkSession, root: str, table: str | None = None) ->
 
     table = table or session.scratch_path(spark, "current_issues")
     return current.merge_export(_export(spark, root), table)
+
+
+# -- blocking risk ---------------------------------------------------------------------
+
+def blocked_risk_model(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Open tasks scored by a model of which tasks become blocked (with its held-out AUC)."""
+    from faena.plans import risk
+
+    return risk.blocked_risk(_export(spark, root, as_of))
