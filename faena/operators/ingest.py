@@ -106,9 +106,7 @@ def flatten(listed: DataFrame, keep_links: bool = False) -> DataFrame:
         else:
             obj, items = json_values.value_parts(value)
             parts += [value.alias(f"_v{i}"), obj.alias(f"_o{i}"), items.alias(f"_a{i}")]
-            cols.append(json_values.normalise_parts(
-                F.col(f"_v{i}"), F.col(f"_o{i}"), F.col(f"_a{i}")
-            ).alias(column))
+            cols.append(json_values.normalise_parts(f"_v{i}", f"_o{i}", f"_a{i}").alias(column))
     if keep_links:
         parts.append(F.try_variant_get(F.col("f")["issuelinks"], "$", ISSUE_LINKS).alias("links"))
         cols.append(F.col("links"))
