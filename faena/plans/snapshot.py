@@ -63,7 +63,7 @@ class Export:
     # -- shared derived tables ---------------------------------------------------
     @cached_property
     def listings(self) -> DataFrame:
-        return ingest.listings(self.pages)
+        return ingest.spread(ingest.listings(self.pages), self.pages)
 
     @cached_property
     def flat(self) -> DataFrame:
