@@ -43,6 +43,8 @@ def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
     frontier = _cut(frontier.filter(F.col("node") != F.col("start")).distinct()
                     .withColumn("depth", F.lit(1)))
     reached = [frontier]
+    # Every step is checkpointed, so ``visited`` is a union of checkpointed
+    # steps: its plan stays a flat list of scans however long the walk is.
     visited = frontier.select("start", "node")
     depth = 1
     while max_steps is None or depth < max_steps:
@@ -58,7 +60,7 @@ def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
         if fresh.isEmpty():
             break
         reached.append(fresh)
-        visited = _cut(visited.unionByName(fresh.select("start", "node")))
+        visited = visited.unionByName(fresh.select("start", "node"))
         frontier = fresh
     pairs = reached[0]
     for r in reached[1:]:
@@ -83,7 +85,7 @@ def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         offered = und.join(labels, F.col("u") == F.col("v")).select(
             F.col("w").alias("v"), "label"
         )
-        merged = _cut(labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")))
+        merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
         jumped = merged.join(parent, F.col("label") == F.col("lv"), "left").select(
             "v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
