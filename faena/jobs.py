@@ -233,6 +233,7 @@ duplicate_listings = _analysis(analytics.duplicate_listings)
 date_parse_failures_table = _analysis(analytics.date_parse_failures)
 workload_by_project_month = _analysis(analytics.workload_by_project_month)
 workload_by_centre_forecast = _analysis(analytics.workload_by_centre_forecast)
+workload_by_responsible = _analysis(analytics.workload_by_responsible)
 closed_hours_reconciliation_table = _analysis(analytics.closed_hours_reconciliation)
 export_profile_table = _analysis(analytics.export_profile)
 

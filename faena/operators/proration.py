@@ -29,8 +29,13 @@ def schedulable(issues: DataFrame) -> DataFrame:
     )
 
 
-def task_windows(issues: DataFrame, as_of: datetime, keep_null_centre: bool = True) -> DataFrame:
-    """Proration window of each schedulable task with dates and an estimate."""
+def task_windows(
+    issues: DataFrame, as_of: datetime, keep_null_centre: bool = True, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Proration window of each schedulable task with dates and an estimate.
+
+    ``extra`` columns of the issues are carried along unchanged.
+    """
     today = today_of(as_of)
     tasks = schedulable(issues).filter(
         F.col("INICIO").isNotNull() & F.col("FIN").isNotNull() & F.col("HBS_ESTIMADAS").isNotNull()
@@ -43,17 +48,17 @@ def task_windows(issues: DataFrame, as_of: datetime, keep_null_centre: bool = Tr
         "issue_pos", "CLAVE", "SOLUCION", "CENTRO", "ESTADO_AGRUPADO",
         F.when(closed, s).otherwise(F.greatest(s, today)).alias("INICIO_PRORR"),
         e.alias("FIN_PRORR"),
-        "HBS_ESTIMADAS", "HBS_RESTANTES",
+        "HBS_ESTIMADAS", "HBS_RESTANTES", *extra,
     ).filter(closed | (F.col("FIN_PRORR") >= today))
     total = (F.datediff("FIN_PRORR", "INICIO_PRORR") + 1).cast("long")
     return windows.select(
         "issue_pos", "CLAVE", "SOLUCION", "CENTRO", "ESTADO_AGRUPADO",
         "INICIO_PRORR", "FIN_PRORR", total.alias("DIAS_TOTALES"),
-        "HBS_ESTIMADAS", "HBS_RESTANTES",
+        "HBS_ESTIMADAS", "HBS_RESTANTES", *extra,
     ).filter(F.col("DIAS_TOTALES") > 0)
 
 
-def month_shares(windows: DataFrame) -> DataFrame:
+def month_shares(windows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per task and calendar month its window touches, with its share.
 
     The window is filtered before it is expanded, so ``sequence`` only sees
@@ -67,7 +72,7 @@ def month_shares(windows: DataFrame) -> DataFrame:
         F.datediff(F.least("FIN_PRORR", F.last_day("MES")), F.greatest("INICIO_PRORR", "MES")) + 1
     ).cast("long")
     return exploded.select(
-        "issue_pos", "MES", "CLAVE", "SOLUCION", "CENTRO", "ESTADO_AGRUPADO",
+        "issue_pos", "MES", "CLAVE", "SOLUCION", "CENTRO", "ESTADO_AGRUPADO", *extra,
         days.alias("DIAS_EN_MES"),
         (F.col("HBS_ESTIMADAS") * days / F.col("DIAS_TOTALES")).alias("HBS_ESTIMADAS_PRORR"),
         (F.col("HBS_RESTANTES") * days / F.col("DIAS_TOTALES")).alias("HBS_RESTANTES_PRORR"),

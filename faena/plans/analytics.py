@@ -501,3 +501,24 @@ def closed_hours_reconciliation(ex: Export) -> DataFrame:
         "SOLUCION", "CENTRO", wc.alias("workload_closed"), "register_closed",
         (wc - F.col("register_closed")).alias("difference"),
     )
+
+
+def workload_by_responsible(ex: Export) -> DataFrame:
+    """Remaining and estimated hours per responsible person and month, across projects.
+
+    The same proration as the monthly workload (history for closed tasks,
+    forecast for open ones, centre not required), keyed by the task's
+    responsible instead of its project and centre; tasks without a responsible
+    form a null group.
+    """
+    extra = ("RESPONSABLE_SERVICIO",)
+    windows = proration.task_windows(ex.scoped, ex.cfg.as_of, keep_null_centre=True, extra=extra)
+    shares = proration.month_shares(windows, extra=extra)
+    closed = F.col("ESTADO_AGRUPADO") == "CERRADA"
+    est = F.col("HBS_ESTIMADAS_PRORR")
+    return shares.groupBy("RESPONSABLE_SERVICIO", "MES").agg(
+        F.coalesce(F.sum(F.coalesce(F.col("HBS_RESTANTES_PRORR"), F.lit(0.0))), F.lit(0.0)).alias("TOTAL_HBS_RESTANTES"),
+        F.coalesce(F.sum(F.when(~closed, est)), F.lit(0.0)).alias("open_estimated"),
+        F.coalesce(F.sum(F.when(closed, est)), F.lit(0.0)).alias("closed_estimated"),
+        F.count_distinct("CLAVE").alias("tasks"),
+    )
