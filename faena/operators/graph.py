@@ -10,8 +10,8 @@ only the last step.
   what each start has already reached, so each pair is found once, at its least
   depth, and cycles end the walk.
 * ``components`` labels every vertex with the least key of its connected
-  component by min-label propagation over the edges, followed each round by a
-  pointer jump (a vertex takes its label's label), which shortens long chains.
+  component by alternating large-star and small-star rounds, which contract
+  every component into a star around its least vertex in O(log n) rounds.
 """
 
 from __future__ import annotations
@@ -71,29 +71,53 @@ def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
     return pairs, cyc.distinct()
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a vertex to the least vertex of its neighbourhood."""
+    both = _both_ways(edges)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(low, "u").select(
+        F.col("v").alias("a"), F.col("m").alias("b")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the least of them."""
+    lower = _both_ways(edges).filter(F.col("v") < F.col("u"))
+    low = lower.groupBy("u").agg(F.min("v").alias("m"))
+    linked = lower.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
+        low.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    )
+    return linked.filter(F.col("a") != F.col("b")).distinct()
+
+
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, component) with component the least vertex id of v's connected component.
 
     ``vertices`` has column ``v``; ``edges`` (a, b) are taken as undirected.
+    Alternates large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014), which needs O(log n) rounds
+    whatever the diameter; each round is a handful of partial aggregates and
+    joins, and is checkpointed. At the fixed point every component is a star
+    around its least vertex.
     """
-    und = edges.select(F.col("a").alias("u"), F.col("b").alias("w")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("w"))
-    ).filter(F.col("u") != F.col("w")).distinct()
-    und = _cut(und)
-    labels = _cut(vertices.select("v").distinct().withColumn("label", F.col("v")))
+    current = _cut(edges.select("a", "b").filter(
+        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     while True:
-        offered = und.join(labels, F.col("u") == F.col("v")).select(
-            F.col("w").alias("v"), "label"
-        )
-        merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
-        jumped = merged.join(parent, F.col("label") == F.col("lv"), "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
-        )
-        jumped = _cut(jumped)
-        changed = jumped.join(
-            labels.select("v", F.col("label").alias("old")), "v"
-        ).filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        nxt = _cut(_small_star(_large_star(current)))
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
-            return labels.select("v", F.col("label").alias("component"))
+            break
+    centre = _both_ways(current).groupBy(F.col("u").alias("v")).agg(
+        F.least(F.min("v"), F.col("u")).alias("component")
+    )
+    return vertices.select("v").distinct().join(centre, "v", "left").select(
+        "v", F.coalesce(F.col("component"), F.col("v")).alias("component")
+    )
