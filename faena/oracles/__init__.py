@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Independent SQL (DuckDB dialect) stating what some queries return.
 
 Each ``.sql`` file beside this module is a query over the exported tables
 registered as views under their own names (``projects``, ``field_catalog``,

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from faena import jobs
-from tests.fixture import AS_OF, write_export
+from tests.sample_export import AS_OF, write_export
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL on the small and the odd exports."""
+"""Jobs against their DuckDB statements on the small and the odd exports."""
 
 import datetime
 import decimal
@@ -40,7 +40,7 @@ def _has_job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in oracle_queries() if _has_job(n)))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_duckdb_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
