@@ -72,42 +72,71 @@ LAST_COMMENT_SCHEMA = (
 )
 
 
+def last_comment_version_updates(arrivals: DataFrame) -> DataFrame:
+    """Newest version of every comment, plus every issue the comment id was ever listed under.
+
+    The extra set is tiny (one issue for a well-formed export) and tells the
+    batch handler which issues may have lost a comment to another issue.
+    """
+    v = comments_ops.comment_versions(arrivals)
+    best = F.max(F.struct(
+        "exported_at", "updated_at", "body", "CLAVE", "comment_pos", "created", "author"
+    )).alias("m")
+    return v.groupBy("comment_id").agg(best, F.collect_set("CLAVE").alias("seen")).select(
+        "comment_id", "m.CLAVE", "m.comment_pos", "m.created", "m.author", "m.body", "seen"
+    )
+
+
 def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
     """``foreachBatch`` handler keeping the last comment of every issue.
 
-    A batch holds the comments whose newest version changed. They are written
-    to the versions changelog; the issues they belong to now, and the issues
-    they belonged to before (a version may name another issue), are recomputed
-    from the current versions, and only those issues' rows are written.
+    A batch holds the comments whose newest version changed. For an issue that
+    only gained or updated comments, its new last comment is the best of its
+    previous last comment and its changed comments, so only the (per-issue)
+    last-comment table is read. An issue that may have lost a comment, because a
+    comment id moved to another issue, is recomputed from the versions
+    changelog; in a well-formed export that set is empty and the versions are
+    never scanned.
     """
+    pick = F.max_by(
+        F.struct("comment_id", "comment_pos", "created", "author", "body"),
+        F.struct("comment_pos", "comment_id"),
+    ).alias("m")
+    cols = ["CLAVE", "comment_id", "comment_pos", "created", "author", "body"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "comment_id", "CLAVE", "comment_pos", "created", "author", "body",
-            F.lit(False).alias("deleted"),
-        )
-        previous = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA, before_batch=batch_id)
+        batch = batch.persist()
+        changed = batch.select(*cols, F.lit(False).alias("deleted"))
         changelog.batch_writer(versions_sink)(changed, batch_id)
-        ids = changed.select("comment_id")
-        affected = changed.select("CLAVE").unionByName(
-            previous.join(ids, "comment_id", "left_semi").select("CLAVE")
-        ).distinct()
-        now = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA)
-        best = F.max_by(
-            F.struct("comment_id", "comment_pos", "created", "author", "body"),
-            F.struct("comment_pos", "comment_id"),
-        ).alias("m")
-        last = now.join(affected, "CLAVE", "left_semi").groupBy("CLAVE").agg(best).select(
+        moved = batch.select(F.explode("seen").alias("CLAVE"), F.col("CLAVE").alias("_now")).filter(
+            F.col("CLAVE") != F.col("_now")
+        ).select("CLAVE").distinct()
+        touched = batch.select("CLAVE").distinct().join(moved, "CLAVE", "left_anti")
+        previous = changelog.current(spark, last_sink, ["CLAVE"], LAST_COMMENT_SCHEMA, before_batch=batch_id)
+        kept = previous.join(touched, "CLAVE", "left_semi").join(
+            batch.select("comment_id"), "comment_id", "left_anti"
+        ).select(*cols)
+        incremental = kept.unionByName(batch.select(*cols)).join(touched, "CLAVE", "left_semi")
+        out = incremental.groupBy("CLAVE").agg(pick).select(
             "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body",
             F.lit(False).alias("deleted"),
         )
-        gone = affected.join(last, "CLAVE", "left_anti").select(
-            "CLAVE", F.lit(None).cast("bigint").alias("comment_id"),
-            F.lit(None).cast("bigint").alias("comment_pos"),
-            F.lit(None).cast("timestamp_ntz").alias("created"),
-            F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
-            F.lit(True).alias("deleted"),
-        )
-        changelog.batch_writer(last_sink)(last.unionByName(gone), batch_id)
+        if not moved.isEmpty():
+            now = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA)
+            redone = now.join(moved, "CLAVE", "left_semi").groupBy("CLAVE").agg(pick).select(
+                "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body",
+                F.lit(False).alias("deleted"),
+            )
+            gone = moved.join(redone, "CLAVE", "left_anti").select(
+                "CLAVE", F.lit(None).cast("bigint").alias("comment_id"),
+                F.lit(None).cast("bigint").alias("comment_pos"),
+                F.lit(None).cast("timestamp_ntz").alias("created"),
+                F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
+                F.lit(True).alias("deleted"),
+            )
+            out = out.unionByName(redone).unionByName(gone)
+        changelog.batch_writer(last_sink)(out, batch_id)
+        batch.unpersist()
 
     return handle
 
@@ -117,7 +146,7 @@ def stream_last_comment(spark: SparkSession, arrivals_folder: str, checkpoint: s
     session.prepare(spark)
     versions, last = f"{sink}/versions", f"{sink}/last"
     changelog.run_available(
-        comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
+        last_comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
         each_batch=last_comment_batch(spark, versions, last),
     )
     return changelog.current(spark, last, ["CLAVE"], LAST_COMMENT_SCHEMA)
