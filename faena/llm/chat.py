@@ -8,6 +8,7 @@ control strings cannot occur inside a text, so the formatted conversation can be
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -16,6 +17,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 BEGIN, HEADER_END, END = "<|turn|>", "<|text|>", "<|end|>"
 #: What this template and other common ones treat as control strings; a backslash after the first character, or one
@@ -108,8 +110,6 @@ def format_conversations(events: DataFrame) -> DataFrame:
                 }
             )
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     ids = to_arrow_type(log.schema["conv_id"].dataType)
     order = ["conv_id", "seq", F.expr("event <> 'message'"), "event", "message", "role", "text"]
     return (
@@ -133,8 +133,6 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
     `turns_sha256` is over role, line break, text, line break of every turn; `loss_chars` and `loss_sha256` are over
     the texts under the loss mask, unescaped, one after the other.
     """
-    import hashlib
-
     key = conversations.schema["conv_id"].dataType.simpleString()
 
     def run(batches):

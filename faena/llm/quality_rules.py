@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faena.llm.sampling import labelled_sample
 from faena.llm.words import (
     NOT_SPACE,
     covered,
@@ -204,24 +205,9 @@ def fit_rules(
 
 
 def learn_rules(documents: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> Rules:
-    """Fit rules that reject what `labels.quality` marks 0, on the statistics of at most `most_labelled` documents.
-
-    Labels that are null, or that contradict each other for one id, are left out. Where several documents share an
-    id, the one with the least statistics stands for it.
-    """
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
-        .where(F.col("quality") == F.col("most"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_labelled)
-        .select("doc_id", "quality")
-    )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = with_statistics(labelled, ["doc_id", "quality"]).groupBy("doc_id", "quality").agg(
-        F.min("statistics").alias("statistics")
-    )
+    """Fit rules that reject what `labels.quality` marks 0, on the statistics of at most `most_labelled` documents."""
+    sample = labelled_sample(documents, labels, most_labelled)
+    rows = with_statistics(sample, ["doc_id", "quality"])
     table = rows.select((F.col("quality") == 0).alias("bad"), *[
         value.alias(name) for name, value in features(F.col("statistics")).items()
     ], "doc_id").orderBy("doc_id").toPandas()

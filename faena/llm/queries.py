@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import decontamination, quality_rules, url_reputation
+from faena.llm import byte_classifier, decontamination, licences, near_duplicates, personal_data, quality_rules, repeated_text, url_reputation
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -55,3 +55,63 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & rules.keeps(statistics)).alias("kept"),
     )
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, by phrases and by whole notices; `score` is the best notice's share."""
+    found = licences.scan_licences(_table(spark, folder, "documents"))
+    start, named = F.col("phrases.start"), F.array_distinct(F.col("phrases.label"))
+    labels = F.array_union(named, F.col("notices.licence"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(start).alias("first_word"),
+        F.array_max(start).alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.least(F.lit(1.0), F.coalesce(F.array_max("notices.covered"), F.lit(0.0))).alias("score"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or credentials."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.learn_field(documents))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.PATTERN_KINDS],
+        F.sha2(written("pattern_spans"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by a classifier that reads its bytes."""
+    documents = _table(spark, folder, "documents")
+    network = byte_classifier.learn_quality(documents, _table(spark, folder, "labels"))
+    return byte_classifier.score_quality(documents, network).select(
+        "doc_id",
+        byte_classifier.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def without_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    found = repeated_text.remove_repeated_text(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents say nearly the same, by their two-word shingles, and which one of each group to keep."""
+    found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+    return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
