@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import byte_classifier, decontamination, licences, near_duplicates, personal_data, quality_rules, repeated_text, url_reputation
+from faena.llm import byte_classifier, decontamination, licences, near_duplicates, personal_data, piece_encoding, quality_rules, repeated_text, url_reputation
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -115,3 +115,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents say nearly the same, by their two-word shingles, and which one of each group to keep."""
     found = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
     return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    table = piece_encoding.PieceTable.of_model(piece_encoding.default_model())
+    found = piece_encoding.encode_documents(_table(spark, folder, "documents"), table)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "same")

@@ -121,13 +121,19 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int =
         return np.zeros(0, np.uint64)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     length = end - start
-    parts = (length + 7) >> 3
-    first = np.cumsum(parts) - parts
-    part = np.arange(int(parts.sum())) - np.repeat(first, parts)
-    at = np.repeat(start, parts) + 8 * part
-    value = eights[at] & _LOW_BYTES[np.minimum(8, np.repeat(end, parts) - at)]
-    value ^= (part + 1 + 1000003 * seed).astype(np.uint64) * _STEP
-    total = np.add.reduceat(mix(value), first)
+    salt = 1 + 1000003 * seed
+    value = eights[start] & _LOW_BYTES[np.minimum(8, length)]
+    value ^= np.uint64(salt * int(_STEP) % (1 << 64))
+    total = mix(value)
+    long = np.flatnonzero(length > 8)
+    if len(long):
+        parts = (length[long] - 1) >> 3
+        first = np.cumsum(parts) - parts
+        part = np.arange(1, int(parts.sum()) + 1) - np.repeat(first, parts)
+        at = np.repeat(start[long], parts) + 8 * part
+        value = eights[at] & _LOW_BYTES[np.minimum(8, np.repeat(end[long], parts) - at)]
+        value ^= (part + salt).astype(np.uint64) * _STEP
+        total[long] += np.add.reduceat(mix(value), first)
     total += length.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
     return mix(total)
 
