@@ -4,7 +4,8 @@ Texts with the same set of shingles are one node from the start, so exact copies
 signatures put similar nodes into common buckets. Comparing all members of a bucket would square its size, so links are
 sought in two steps:
 
-1. Every node is compared with one hub of each of its buckets, and linked to the best. That joins most of any group.
+1. Every node is compared with one hub of each of its buckets, from the most similar on, until it is linked to one.
+   That joins most of any group.
 2. What is left are nodes that share a bucket with a group they don't belong to. Only these are compared with the
    others there, block by block, and tested from the most similar on, until they are linked or no candidate is left.
 
@@ -23,21 +24,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faena import session
+from faena.llm.stored import stored
 from faena.llm.words import NOT_SPACE, find_words, hash_runs, hash_words, mix, pieces, within_rows
 from faena.operators.graph import components
 
 PERCENT = 80
 #: 25 bands of 5 hashes miss a pair at the threshold with a chance of 0.00005, and a closer one more rarely.
 BANDS, ROWS = 25, 5
-HASHES = 128
+HASHES = 512
+#: Hubs are told by the first 128 hashes. Strangers need all: they are many pairs, mostly just below the threshold.
+HUB_HASHES = 128
 BATCH = 32
 #: The chance at which a pair is given up that may reach the threshold.
-MISS = 1e-4
+MISS = 1e-3
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 500
-#: Up to so many pairs are sent to the executors whole (under 3 MB).
-FEW_PAIRS = 20_000
+#: Up to so many pairs are sent to the executors whole (under 10 MB).
+FEW_PAIRS = 100_000
 
 _FACTORS = np.random.default_rng(7).integers(1 << 20, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -71,14 +74,14 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sign(documents: DataFrame, size: int) -> DataFrame:
-    """Each row's number of shingles, the `node` of its set, a `sketch` of a byte per hash, and its band keys."""
+    """Each row's number of shingles, the name of its `set`, a `sketch` of a byte per hash, and its band keys."""
 
     def run(batches):
         for piece in pieces(batches, "text"):
             values, row = shingles(piece["text"], size)
             count = np.bincount(row, minlength=piece.num_rows)
             filled = np.flatnonzero(count)
-            nodes, sketches, bands = ([None] * piece.num_rows for _ in range(3))
+            sets, sketches, bands = ([None] * piece.num_rows for _ in range(3))
             if len(filled):
                 start = np.searchsorted(row, filled)
                 names = [np.add.reduceat(mix(values ^ np.uint64(salt)), start) for salt in (0x1B873593, 0xCC9E2D51)]
@@ -89,21 +92,21 @@ def _sign(documents: DataFrame, size: int) -> DataFrame:
                 for place in range(ROWS):
                     keys = mix(keys ^ least[:, place * BANDS : (place + 1) * BANDS]) + np.arange(BANDS, dtype=np.uint64)
                 for i, at in enumerate(filled.tolist()):
-                    nodes[at] = f"{names[0][i]:016x}{names[1][i]:016x}"
+                    sets[at] = f"{names[0][i]:016x}{names[1][i]:016x}"
                     sketches[at], bands[at] = sketch[i].tobytes(), keys[i].view(np.int64)
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
                     "digest": piece["digest"],
                     "n_shingles": pa.array(count, pa.int64()),
-                    "node": pa.array(nodes, pa.string()),
+                    "set": pa.array(sets, pa.string()),
                     "sketch": pa.array(sketches, pa.binary()),
                     "bands": pa.array(bands, pa.list_(pa.int64())),
                 }
             )
 
     return _texts(documents).mapInArrow(
-        run, "doc_id bigint, digest bigint, n_shingles bigint, node string, sketch binary, bands array<bigint>"
+        run, "doc_id bigint, digest bigint, n_shingles bigint, set string, sketch binary, bands array<bigint>"
     )
 
 
@@ -118,7 +121,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 def _survive(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs of sketches pass every batch, and how many hashes they agree in."""
     left_over, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
-    for seen in range(BATCH, HASHES + 1, BATCH):
+    for seen in range(BATCH, left.shape[1] + 1, BATCH):
         part = slice(seen - BATCH, seen)
         matches = matches + (left[left_over, part] == right[left_over, part]).sum(1)
         keep = matches >= _LEAST[seen]
@@ -127,16 +130,16 @@ def _survive(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 _LEAST = {seen: least_matches(seen) for seen in range(BATCH, HASHES + 1, BATCH)}
-_PAIR = "a string, b string, matches int"
+_PAIR = "a bigint, b bigint, matches int"
 
 
-def _sketches(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
+def _sketches(column: pa.Array, hashes: int = HASHES) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, hashes)
 
 
 def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, matches = _survive(_sketches(batch["sketch"]), _sketches(batch["hub_sketch"]))
+        kept, matches = _survive(*[_sketches(batch[name], HUB_HASHES) for name in ("sketch", "hub_sketch")])
         pairs = batch.select(["a", "b"]).take(pa.array(kept))
         yield pairs.append_column("matches", pa.array(matches, pa.int32()))
 
@@ -146,14 +149,14 @@ def _similar_size(a: str, b: str):
 
 
 def _hub_pairs(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each node with the best of the hubs of its buckets (the least node of a bucket is its hub)."""
+    """Each node with the hubs of its buckets that it may be similar to (the least node of a bucket is its hub)."""
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     pairs = buckets.join(hubs, "bucket").where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    own = nodes.select(F.col("node").alias("a"), "sketch", "n_shingles")
-    hub = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("hub_sketch"), F.col("n_shingles").alias("hub_size"))
+    sketch = F.substring("sketch", 1, HUB_HASHES)
+    own = nodes.select(F.col("node").alias("a"), sketch.alias("sketch"), "n_shingles")
+    hub = nodes.select(F.col("node").alias("b"), sketch.alias("hub_sketch"), F.col("n_shingles").alias("hub_size"))
     pairs = pairs.join(own, "a").join(hub, "b").where(_similar_size("n_shingles", "hub_size"))
-    found = pairs.select("a", "b", "sketch", "hub_sketch").mapInArrow(_compare_pairs, _PAIR)
-    return found.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
+    return pairs.select("a", "b", "sketch", "hub_sketch").mapInArrow(_compare_pairs, _PAIR)
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +176,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found += [(names[i], names[j], m) for j, m in zip(fit[kept].tolist(), matches.tolist())]
         a, b, matches = zip(*found) if found else ((), (), ())
         return pa.record_batch(
-            {"a": pa.array(a, pa.string()), "b": pa.array(b, pa.string()), "matches": pa.array(matches, pa.int32())}
+            {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "matches": pa.array(matches, pa.int32())}
         )
 
     rest = None
@@ -250,51 +253,60 @@ def _confirm(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int
 
     left = pairs.select("a", "b").join(texts.withColumnRenamed("node", "a"), "a")
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-    return left.join(right, "b").select("a", "b", "text", "other").mapInArrow(run, "a string, b string")
+    return left.join(right, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
 
 
-def _label(edges: DataFrame) -> DataFrame:
-    """`node` and `label` of every node that has an edge."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("v"))
-    return components(ends, edges).select(F.col("v").alias("node"), F.col("component").alias("label"))
+class _Groups:
+    """The links found so far, and the group of every node that has one."""
+
+    def __init__(self, documents: DataFrame, nodes: DataFrame, size: int):
+        self.documents, self.nodes, self.size = documents, nodes, size
+        self.edges = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        self.labels = nodes.select("node", F.col("node").alias("label")).limit(0)
+
+    def add_links(self, pairs: DataFrame) -> None:
+        """Confirm pairs of different groups, for each node from the most similar on, until none is left."""
+        tested = 1
+        while True:
+            of = {end: self.labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in "ab"}
+            apart = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
+                F.coalesce("a_label", "a") != F.coalesce("b_label", "b")
+            )
+            order = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
+            ranked = apart.select("a", "b", "matches", F.row_number().over(order).alias("place"))
+            ranked = stored(ranked, "candidates")
+            now = ranked.where(F.col("place") <= tested)
+            if now.isEmpty():
+                return
+            new = stored(_confirm(self.documents, self.nodes, now, self.size), "links")
+            if not new.isEmpty():
+                self.edges = self.edges.unionByName(new)
+                ends = self.edges.select(F.explode(F.array("a", "b")).alias("v"))
+                labels = components(ends, self.edges)
+                self.labels = stored(labels.select(F.col("v").alias("node"), F.col("component").alias("label")), "groups")
+            pairs, tested = ranked.where(F.col("place") > tested).select("a", "b", "matches"), tested * 8
 
 
 def _grouped(documents: DataFrame, size: int) -> DataFrame:
     """`doc_id`, the text's `digest`, `n_shingles` and the `group` of every row; null without words."""
-    session.checkpoint_root(documents.sparkSession)
-    signed = _sign(documents, size).checkpoint()
+    signed = stored(_sign(documents, size), "signatures")
     nodes = (
         signed.where("n_shingles > 0")
-        .groupBy("node")
+        .groupBy("set")
         .agg(
             F.min(F.struct("doc_id", "digest")).alias("home"),
             F.min(F.struct("n_shingles", "sketch", "bands")).alias("own"),
         )
-        .select("node", "home", "own.*")
-        .checkpoint()
+        .select(F.monotonically_increasing_id().alias("node"), "set", "home", "own.*")
     )
+    nodes = stored(nodes, "nodes")
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    edges = _confirm(documents, nodes, _hub_pairs(nodes, buckets).checkpoint(), size).checkpoint()
-    labels = _label(edges).checkpoint()
-
-    open_pairs, tested = _stranger_pairs(nodes, buckets, labels).checkpoint(), 4
-    while True:
-        of = {end: labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in "ab"}
-        apart = open_pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
-            F.coalesce("a_label", "a") != F.coalesce("b_label", "b")
-        )
-        order = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
-        ranked = apart.select("a", "b", "matches", F.row_number().over(order).alias("place")).checkpoint()
-        now = ranked.where(F.col("place") <= tested)
-        if now.isEmpty():
-            break
-        new = _confirm(documents, nodes, now, size).checkpoint()
-        if not new.isEmpty():
-            edges = edges.unionByName(new)
-            labels = _label(edges).checkpoint()
-        open_pairs, tested = ranked.where(F.col("place") > tested).select("a", "b", "matches"), tested * 16
-
-    known = signed.select("doc_id", "digest", "n_shingles", "node").join(labels, "node", "left")
+    groups = _Groups(documents, nodes, size)
+    groups.add_links(_hub_pairs(nodes, buckets))
+    groups.add_links(_stranger_pairs(nodes, buckets, groups.labels))
+
+    known = signed.select("doc_id", "digest", "n_shingles", "set").join(nodes.select("set", "node"), "set", "left")
+    known = known.join(groups.labels, "node", "left")
     return known.select("doc_id", "digest", "n_shingles", F.coalesce("label", "node").alias("group"))
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faena import session
+from faena.llm.stored import stored
 from faena.llm.words import NOT_SPACE, covered, find_words, hash_runs, hash_words, mix, pieces, runs, within_rows
 
 WINDOW = 50
@@ -171,16 +171,11 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """Runs of windows that a document with a smaller id has too: `doc_id`, the text's `digest`, `start` and `count`."""
-    session.checkpoint_root(documents.sparkSession)
     rows = _packed_windows(documents)
     # Runs that are known already have no bucket; their own digest spreads them.
     spread = F.coalesce("bucket", F.xxhash64("digest", "start"))
-    settled = (
-        rows.repartition(spread)
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_settle_buckets, rows.schema)
-        .checkpoint()
-    )
+    settled = rows.repartition(spread).sortWithinPartitions("bucket").mapInArrow(_settle_buckets, rows.schema)
+    settled = stored(settled, "repeated-runs")
     open_windows = settled.where(F.col("bucket").isNotNull()).mapInArrow(_unpack, f"{_ROW}, window bigint")
     least = open_windows.groupBy("window").agg(F.min("doc_id").alias("least"))
     later = open_windows.join(least, "window").where(F.col("doc_id") > F.col("least"))

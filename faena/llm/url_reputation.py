@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faena import session
+from faena.llm.stored import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -76,8 +76,7 @@ def host_reputation(pages: DataFrame) -> DataFrame:
         .withColumn("domain", F.substring_index(name, ".", -2))
         .withColumn("suffix", F.substring_index(name, ".", -1))
     )
-    session.checkpoint_root(pages.sparkSession)
-    hosts = hosts.checkpoint()
+    hosts = stored(hosts, "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     overall = (total["bad"] + 0.5) / (total["n"] + 1) if total["n"] else 0.5
 
