@@ -17,7 +17,7 @@ from faena.config import STATUS_DEFAULT, STATUS_GROUPS
 # (Z, +hh, +hhmm or +hh:mm). Validity of the calendar date is left to the parser.
 ISO_8601 = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 # Work code at the very start of a description: three letter/digit groups, then

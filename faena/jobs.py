@@ -27,6 +27,12 @@ def _export(spark: SparkSession, root: str, as_of: datetime = AS_OF, **kw) -> Ex
     return Export(spark, root, config.ReportConfig(as_of=as_of, **kw))
 
 
+def _written(spark: SparkSession, rows: DataFrame, output: str | None, purpose: str) -> DataFrame:
+    path = output or session.scratch_path(spark, purpose)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- reading the export ------------------------------------------------------------
 
 def read_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +65,9 @@ def flatten_issues(spark: SparkSession, root: str) -> DataFrame:
     return _export(spark, root).flat
 
 
-def clean_issues(spark: SparkSession, root: str) -> DataFrame:
-    """The typed issue table, written once to the shared folder and read back."""
-    ex = _export(spark, root)
-    path = session.scratch_path(spark, "clean_issues")
-    ex.clean.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def clean_issues(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The typed issue table, written to ``output`` (a scratch folder by default) and read back."""
+    return _written(spark, _export(spark, root).clean, output, "clean_issues")
 
 
 def scoped_issues(spark: SparkSession, root: str, category: str = config.DEFAULT_CATEGORY) -> DataFrame:
@@ -83,24 +86,32 @@ def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the five reports ---------------------------------------------------------------
 
-def issue_register(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
-    """REGISTROS."""
-    return reports.issue_register(_export(spark, root, as_of))
+def _published(ex: Export, build, order: list[str], name: str, out_root: str | None) -> DataFrame:
+    return daily.publish_report(ex, build(ex), order, out_root or session.scratch_path(ex.spark, "published"), name)
+
 
+def issue_register(spark: SparkSession, root: str, as_of: datetime = AS_OF, out_root: str | None = None) -> DataFrame:
+    """REGISTROS: its rows, also published below ``out_root`` (a scratch folder by default), as all five reports are."""
+    ex = _export(spark, root, as_of).share_issues()
+    return _published(ex, reports.issue_register_ordered, ["_o_issue_pos"], config.REPORT_REGISTROS, out_root)
 
-def phase_matrix(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+
+def phase_matrix(spark: SparkSession, root: str, as_of: datetime = AS_OF, out_root: str | None = None) -> DataFrame:
     """FASES."""
-    return reports.phase_matrix(_export(spark, root, as_of))
+    return _published(_export(spark, root, as_of), reports.phase_matrix, ["SOLUCION", "CENTRO"], config.REPORT_FASES, out_root)
 
 
-def blocker_report(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+def blocker_report(spark: SparkSession, root: str, as_of: datetime = AS_OF, out_root: str | None = None) -> DataFrame:
     """BLOQUEOS."""
-    return reports.blocker_report(_export(spark, root, as_of))
+    order = ["_o_issue_pos", "_o_edge_pos", "_o_link_pos", "_o_blocker_pos"]
+    ex = _export(spark, root, as_of).share_issues()
+    return _published(ex, reports.blocker_report_ordered, order, config.REPORT_BLOQUEOS, out_root)
 
 
-def monthly_workload(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+def monthly_workload(spark: SparkSession, root: str, as_of: datetime = AS_OF, out_root: str | None = None) -> DataFrame:
     """HBS."""
-    return reports.monthly_workload(_export(spark, root, as_of))
+    order = ["SOLUCION", "CENTRO", "MES"]
+    return _published(_export(spark, root, as_of), reports.monthly_workload, order, config.REPORT_HBS, out_root)
 
 
 def monthly_workload_keep_null_centre(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -109,9 +120,11 @@ def monthly_workload_keep_null_centre(spark: SparkSession, root: str, as_of: dat
 
 
 def blocker_comments(spark: SparkSession, root: str, as_of: datetime = AS_OF,
-                     days: int = config.LOOKBACK_DAYS) -> DataFrame:
+                     days: int = config.LOOKBACK_DAYS, out_root: str | None = None) -> DataFrame:
     """COMENTARIOS_BLOQUEO."""
-    return reports.blocker_comments(_export(spark, root, as_of, lookback_days=days))
+    ex = _export(spark, root, as_of, lookback_days=days).share_issues()
+    order = ["CLAVE", "_o_comment_pos"]
+    return _published(ex, reports.blocker_comments_ordered, order, config.REPORT_COMENTARIOS, out_root)
 
 
 def daily_reports(spark: SparkSession, root: str, out_root: str | None = None,
@@ -175,20 +188,19 @@ def write_report(spark: SparkSession, root: str, out_root: str | None = None,
     """Publish the phase matrix as ``out_root/name``; returns the rows written."""
     out_root = out_root or session.scratch_path(spark, "published")
     ex = _export(spark, root, as_of)
-    report = reports.phase_matrix(ex)
-    cells, public, keys = daily.rendered_with_order(report, ["SOLUCION", "CENTRO"])
-    staged = session.scratch_path(spark, "staged") + f"/{name}"
-    cells.write.mode("overwrite").parquet(staged)
-    staged_cells = spark.read.parquet(staged)
-    daily.publish_sorted(staged_cells, public, keys, out_root, name)
-    return spark.createDataFrame([(name, staged_cells.count())], "name string, rows bigint")
+    rows = daily.publish_report(ex, reports.phase_matrix(ex), ["SOLUCION", "CENTRO"], out_root, name)
+    return spark.createDataFrame([(name, rows.count())], "name string, rows bigint")
 
 
 def read_report(spark: SparkSession, root: str, out_root: str | None = None,
                 name: str = config.REPORT_FASES, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the phase matrix, then read the published output back as text cells."""
-    out_root = out_root or session.scratch_path(spark, "published")
-    write_report(spark, root, out_root, name, as_of)
+    """A published report below ``out_root`` as text cells; an unknown name gives an empty table.
+
+    Without an ``out_root`` there is nothing to read yet, so the phase matrix is published to a scratch folder first.
+    """
+    if out_root is None:
+        out_root = session.scratch_path(spark, "published")
+        write_report(spark, root, out_root, name, as_of)
     return sheets.read_sheet(spark, out_root, name)
 
 
@@ -238,20 +250,14 @@ closed_hours_reconciliation_table = _analysis(analytics.closed_hours_reconciliat
 export_profile_table = _analysis(analytics.export_profile)
 
 
-def _quarantine(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = session.scratch_path(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def comment_date_failures(spark: SparkSession, root: str) -> DataFrame:
+def comment_date_failures(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Quarantine list of comments whose creation time cannot be read, written as its own output."""
-    return _quarantine(spark, comment_date_failures_table(spark, root), "comment_date_failures")
+    return _written(spark, comment_date_failures_table(spark, root), output, "comment_date_failures")
 
 
-def date_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+def date_parse_failures(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Quarantine list of unreadable issue dates, written as its own output."""
-    return _quarantine(spark, date_parse_failures_table(spark, root), "date_parse_failures")
+    return _written(spark, date_parse_failures_table(spark, root), output, "date_parse_failures")
 
 
 class ValidationError(RuntimeError):

@@ -64,7 +64,11 @@ def read_comments(raw: DataFrame, observation: Observation | None = None) -> Dat
 
 
 def comments_of(comments: DataFrame, keys: DataFrame, key_col: str = "CLAVE") -> DataFrame:
-    """Comments whose issue is among ``keys`` (a semi-join; keys stay distributed)."""
+    """Comments whose issue is among ``keys`` (a semi-join; keys stay distributed).
+
+    Statistics per issue are taken before this filter: their partial aggregate then
+    runs ahead of any shuffle on the issue, so a busy issue sends one row per task.
+    """
     k = keys.select(F.col(key_col).alias("_k"))
     return comments.join(k, F.col("CLAVE") == F.col("_k"), "left_semi")
 

@@ -27,7 +27,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
+def reach(edges: DataFrame, starts: DataFrame):
     """Every (start, node) pair with node reachable from start by one or more edges.
 
     ``edges`` has columns (src, dst) and should be distinct; ``starts`` has
@@ -35,7 +35,7 @@ def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
     with the least number of edges, the start itself never included, and the
     starts that can reach themselves.
     """
-    e = edges.select("src", "dst")
+    e = _cut(edges.select("src", "dst"))
     frontier = starts.select("start").distinct().join(
         e, F.col("start") == F.col("src")
     ).select("start", F.col("dst").alias("node"))
@@ -47,7 +47,7 @@ def reach(edges: DataFrame, starts: DataFrame, max_steps: int | None = None):
     # steps: its plan stays a flat list of scans however long the walk is.
     visited = frontier.select("start", "node")
     depth = 1
-    while max_steps is None or depth < max_steps:
+    while True:
         depth += 1
         step = frontier.join(e, F.col("node") == F.col("src")).select(
             "start", F.col("dst").alias("node")

@@ -61,20 +61,6 @@ def listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(listed: DataFrame, source: DataFrame) -> DataFrame:
-    """Spread listings over the cluster when the export was read in too few partitions.
-
-    Parsing the JSON bags is the costliest per-row step. A large export is many
-    files and row groups, so its scan is already parallel and nothing changes;
-    a small one (a single row group, say) would parse every bag in one task, so
-    its listings are dealt round-robin to ``defaultParallelism`` partitions.
-    """
-    parallelism = listed.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < parallelism:
-        return listed.repartition(parallelism)
-    return listed
-
-
 def with_bag(listed: DataFrame) -> DataFrame:
     """Adds ``bag``, the parsed variant of the JSON field bag."""
     return listed.withColumn("bag", F.try_parse_json("fields"))

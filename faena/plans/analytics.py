@@ -128,7 +128,7 @@ def blocked_issue_recent_comments(ex: Export) -> DataFrame:
 def last_comment_by_date(ex: Export) -> DataFrame:
     """Per blocked in-scope issue, its newest comment by creation time."""
     keys = reports.blocked_keys(ex)
-    newest = comments_ops.newest_by_date(comments_ops.comments_of(ex.comments, keys))
+    newest = comments_ops.comments_of(comments_ops.newest_by_date(ex.comments), keys)
     return keys.join(newest, "CLAVE", "left")
 
 

@@ -30,13 +30,13 @@ def blocked_keys(ex: Export) -> DataFrame:
 def blocked_last_comments(ex: Export) -> DataFrame:
     """Last listed comment (greatest position) of every blocked in-scope issue."""
     keys = blocked_keys(ex)
-    last = comments_ops.last_listed(comments_ops.comments_of(ex.comments, keys))
+    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments), keys)
     return keys.join(last, "CLAVE", "left")
 
 
 def issue_register_ordered(ex: Export) -> DataFrame:
     keys = blocked_keys(ex)
-    last = comments_ops.last_listed(comments_ops.comments_of(ex.comments, keys))
+    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments), keys)
     rel = links.relations_text(ex.edges)
     reg = ex.scoped.join(last, "CLAVE", "left").join(rel, "CLAVE", "left")
     blocked = F.col("ESTADO_AGRUPADO") == "BLOQUEADA"

@@ -6,7 +6,9 @@ projects and in scope), link edges and the comment log. ``stage()`` writes the
 typed issues and comments once to the shared checkpoint folder and reads them
 back, so the reports of one run reuse them instead of parsing the JSON again,
 and a lost executor recomputes from the written table rather than from the raw
-export.
+export. ``share_issues()`` does so for the issues alone, for a report that reads
+them in several branches. Nothing is kept in the session, so an export that is
+replaced in place is read anew.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +35,10 @@ class Export:
         spark: SparkSession,
         root: str,
         cfg: config.ReportConfig | None = None,
-        reuse: bool = True,
     ) -> None:
         self.spark = session.prepare(spark)
         self.root = root
         self.cfg = cfg or config.ReportConfig()
-        self.reuse = reuse
         self.comment_dates = Observation("comment_dates")
         self._staged: dict[str, DataFrame] = {}
 
@@ -63,7 +62,7 @@ class Export:
     # -- shared derived tables ---------------------------------------------------
     @cached_property
     def listings(self) -> DataFrame:
-        return ingest.spread(ingest.listings(self.pages), self.pages)
+        return ingest.listings(self.pages)
 
     @cached_property
     def flat(self) -> DataFrame:
@@ -78,15 +77,8 @@ class Export:
 
     @cached_property
     def _issues_unstaged(self) -> DataFrame:
-        """Typed listings; persisted (memory, spilling to disk) when ``reuse`` is on.
-
-        A report reads the typed issues in several branches (the register uses
-        them for its rows, its blocked keys and its links); persisting makes one
-        job parse each JSON bag once. Lost cached blocks are recomputed from the
-        export by Spark. ``stage()`` writes the table instead, for a whole run.
-        """
-        issues = ingest.clean(ingest.flatten(self.listings, keep_links=True), self.cfg)
-        return issues.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else issues
+        """Typed listings, derived anew by each plan that reads them, with only the fields it needs."""
+        return ingest.clean(ingest.flatten(self.listings, keep_links=True), self.cfg)
 
     @property
     def clean(self) -> DataFrame:
@@ -130,6 +122,13 @@ class Export:
         return comments_ops.read_comments(self.raw_comments, self.comment_dates)
 
     # -- staging -----------------------------------------------------------------
+    def share_issues(self) -> "Export":
+        """Write the typed issues once, for a report that reads them in several branches."""
+        path = session.scratch_path(self.spark, "issues")
+        self._issues_unstaged.write.parquet(path)
+        self._staged["issues"] = self.spark.read.parquet(path)
+        return self
+
     def stage(self, folder: str | None = None) -> "Export":
         """Write the typed issues and comments once and read them back."""
         folder = folder or session.scratch_path(self.spark, "stage")
@@ -137,8 +136,6 @@ class Export:
             path = f"{folder}/{name}"
             df.write.mode("overwrite").parquet(path)
             self._staged[name] = self.spark.read.parquet(path)
-            if df.is_cached:
-                df.unpersist()
         try:
             metrics = self.comment_dates.get
             log.warning(

@@ -93,8 +93,9 @@ def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
     A batch holds the comments whose newest version changed. For an issue that
     only gained or updated comments, its new last comment is the best of its
     previous last comment and its changed comments, so only the (per-issue)
-    last-comment table is read. An issue that may have lost a comment, because a
-    comment id moved to another issue, is recomputed from the versions
+    last-comment table is read. An issue that may have lost its last comment,
+    because a comment id moved to another issue or was exported again at a lower
+    position, is recomputed from the versions
     changelog; in a well-formed export that set is empty and the versions are
     never scanned.
     """
@@ -111,8 +112,12 @@ def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
         moved = batch.select(F.explode("seen").alias("CLAVE"), F.col("CLAVE").alias("_now")).filter(
             F.col("CLAVE") != F.col("_now")
         ).select("CLAVE").distinct()
-        touched = batch.select("CLAVE").distinct().join(moved, "CLAVE", "left_anti")
         previous = changelog.current(spark, last_sink, ["CLAVE"], LAST_COMMENT_SCHEMA, before_batch=batch_id)
+        lowered = previous.join(
+            batch.select("comment_id", F.col("comment_pos").alias("_pos")), "comment_id"
+        ).filter(F.coalesce(F.col("_pos") < F.col("comment_pos"), F.lit(True))).select("CLAVE")
+        moved = moved.unionByName(lowered).distinct()
+        touched = batch.select("CLAVE").distinct().join(moved, "CLAVE", "left_anti")
         kept = previous.join(touched, "CLAVE", "left_semi").join(
             batch.select("comment_id"), "comment_id", "left_anti"
         ).select(*cols)

@@ -16,7 +16,7 @@ def test_parse_utc(spark):
     assert one(spark, scalars.parse_utc(c), "2024-03-01T00:30:00.000+0100") == datetime(2024, 2, 29, 23, 30)
     assert one(spark, scalars.parse_utc(c), "2024-03-01T00:30:00+01:00") == datetime(2024, 2, 29, 23, 30)
     assert one(spark, scalars.parse_utc(c), "2024-03-01") == datetime(2024, 3, 1)
-    for bad in ("2024-02-30", "2025-02-30", "junk", "31/12/2025", "pendiente", "", " 2024-03-01", "2024-3-1", "2024", None):
+    for bad in ("2024-02-30", "2025-02-30", "junk", "31/12/2025", "pendiente", "", " 2024-03-01", "2024-3-1", "2024", "2024-03-01\n", None):
         assert one(spark, scalars.parse_utc(c), bad) is None, bad
 
 

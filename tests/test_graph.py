@@ -3,6 +3,7 @@
 import random
 from collections import deque
 
+from faena.plans import graph as graph_plans
 from faena.operators import graph
 
 
@@ -75,3 +76,10 @@ def test_components_match_union_find(spark):
         e = spark.createDataFrame(all_edges, "a string, b string")
         got = {r.v: r.component for r in graph.components(v, e).collect()}
         assert got == brute_components(vertices, all_edges)
+
+
+def test_issue_that_depends_only_on_itself_has_a_row(spark, monkeypatch):
+    edges = spark.createDataFrame([("A-1", "A-1"), ("B-1", "C-1")], "src string, dst string")
+    monkeypatch.setattr(graph_plans, "dependency_edges", lambda ex: edges)
+    found = {r.CLAVE: (r.reachable, r.max_depth, r.on_cycle) for r in graph_plans.dependency_reach(None).collect()}
+    assert found == {"A-1": (0, None, True), "B-1": (1, 1, False)}

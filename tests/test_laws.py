@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faena import config
+from faena.operators import phases
 from faena.plans import analytics, reports
 from faena.plans.snapshot import Export
 
@@ -53,7 +54,7 @@ def test_same_result_under_any_partitioning(spark, ex):
     hbs = reports.monthly_workload(ex)
     spark.conf.set("spark.sql.shuffle.partitions", "1")
     try:
-        one = reports.monthly_workload(Export(spark, ex.root, ex.cfg, reuse=False))
+        one = reports.monthly_workload(Export(spark, ex.root, ex.cfg))
         diff = one.select("ID", "MES", F.round("TOTAL_HBS_RESTANTES", 6).alias("t")).exceptAll(
             hbs.select("ID", "MES", F.round("TOTAL_HBS_RESTANTES", 6).alias("t"))
         )
@@ -64,9 +65,10 @@ def test_same_result_under_any_partitioning(spark, ex):
 
 def test_repeated_listings_count_in_phase_matrix(ex):
     scoped = ex.scoped
-    repeated = scoped.groupBy("CLAVE").count().filter("count > 1").count()
-    assert repeated >= 0
     total = reports.phase_matrix(ex).select(
         sum((F.col(f"{p}_DISP") for p in config.PHASES), F.lit(0)).alias("h")
     ).agg(F.sum("h")).first()[0]
-    assert total is None or total >= 0
+    inputs = phases.phase_inputs(scoped).filter((F.col("bucket") == "DISP") & F.col("FASE").isin(*config.PHASES))
+    exact = inputs.agg(F.sum("h")).first()[0] or 0
+    cells = inputs.select("SOLUCION", "CENTRO", "FASE").distinct().count()
+    assert exact - cells - 1e-3 <= (total or 0) <= exact + 1e-3

@@ -14,7 +14,7 @@ def plan_text(df):
 
 @pytest.fixture(scope="module")
 def ex(spark, data_dir):
-    return Export(spark, f"{data_dir}/sf0.001", reuse=False)
+    return Export(spark, f"{data_dir}/sf0.001")
 
 
 @pytest.mark.parametrize("build", [

@@ -3,13 +3,18 @@ merge is idempotent and replaces a row only on a later update."""
 
 import os
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from faena import jobs
+from faena import jobs, session
+from faena.functions.render import render_cells
 from faena.plans import current, daily, reports
 from faena.plans.snapshot import Export
+from faena.sources import sheets
+from faena.streaming import changelog
+from faena.streaming.jobs import LAST_COMMENT_SCHEMA, last_comment_batch
 from tests.sample_export import AS_OF, write_export
 
 
@@ -59,3 +64,65 @@ def test_current_issue_merge(spark, export_root, scratch):
     assert merged["ALFA-1"].ESTADO == "Cerrada" and merged["ALFA-1"].updated == datetime(2024, 4, 1, 9)
     assert merged["ALFA-2"].ESTADO == first["ALFA-2"].ESTADO
     assert merged["ALFA-2"].updated == first["ALFA-2"].updated
+
+
+NAMES = ["REGISTROS", "FASES", "BLOQUEOS", "HBS", "COMENTARIOS_BLOQUEO"]
+
+
+def _read_all(spark, root):
+    return {name: sorted(map(tuple, sheets.read_sheet(spark, root, name).collect())) for name in NAMES}
+
+
+@pytest.mark.parametrize("stop_at", range(5))
+def test_readers_see_all_old_reports_until_release(spark, export_root, scratch, monkeypatch, stop_at):
+    for name in NAMES:
+        sheets.write_sheet(spark.createDataFrame([("old",)], "cell string"), scratch, name)
+    before, write, calls = _read_all(spark, scratch), daily.publish_sorted, []
+
+    def interrupted(*args):
+        if len(calls) == stop_at:
+            raise RuntimeError("lost")
+        calls.append(args)
+        write(*args)
+
+    monkeypatch.setattr(daily, "publish_sorted", interrupted)
+    monkeypatch.setattr(daily, "_report_plans", lambda ex: [(n, ex.scope.select("key"), ["key"]) for n in NAMES])
+    with pytest.raises(RuntimeError):
+        daily.daily_reports(Export(spark, export_root), scratch)
+    assert _read_all(spark, scratch) == before
+
+
+def test_single_report_is_published_and_reading_leaves_it(spark, export_root, scratch):
+    rows = jobs.monthly_workload(spark, export_root, as_of=AS_OF, out_root=scratch)
+    expected = sorted(map(tuple, render_cells(rows).collect()))
+    for _ in range(2):
+        back = jobs.read_report(spark, export_root, out_root=scratch, name="HBS")
+        assert back.columns == rows.columns and sorted(map(tuple, back.collect())) == expected
+    assert jobs.read_report(spark, export_root, out_root=scratch, name="NONE").columns == []
+
+
+def test_replaced_export_is_read_anew(spark, scratch):
+    root = write_export(spark, f"{scratch}/export")
+    assert jobs.issue_register(spark, root, as_of=AS_OF).count() == 9
+    pages = spark.read.parquet(f"{root}/issue_pages.parquet").filter("start_at = 0")
+    pages = spark.createDataFrame(pages.collect(), pages.schema)
+    pages.write.mode("overwrite").parquet(f"{root}/issue_pages.parquet")
+    assert jobs.issue_register(spark, root, as_of=AS_OF).count() == 6
+
+
+def test_only_local_sessions_get_a_local_scratch_folder():
+    conf = SimpleNamespace(get=lambda key, default: default)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        session.checkpoint_root(SimpleNamespace(conf=conf, sparkContext=context))
+
+
+def test_last_comment_that_moves_down_gives_way(spark, scratch):
+    handle = last_comment_batch(spark, f"{scratch}/versions", f"{scratch}/last")
+    schema = ("comment_id bigint, CLAVE string, comment_pos bigint, created timestamp_ntz, author string, body string, "
+              "seen array<string>")
+    row = lambda i, pos: (i, "A-1", pos, None, "x", f"c{i}", ["A-1"])
+    handle(spark.createDataFrame([row(1, 2), row(2, 3), row(3, 5)], schema), 0)
+    handle(spark.createDataFrame([row(3, 1)], schema), 1)
+    last = changelog.current(spark, f"{scratch}/last", ["CLAVE"], LAST_COMMENT_SCHEMA).collect()
+    assert [(r.comment_id, r.comment_pos) for r in last] == [(2, 3)]
