@@ -132,6 +132,12 @@ class Scanner:
         sequences = [tokens[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
         self.sizes = [len(tokens) for tokens in sequences]
         self.automaton = SuffixAutomaton(sequences)
+        # Phrases that end where a state's runs do: its own, and those of its shorter endings.
+        states = self.automaton.states
+        self.phrases_at: list[set[int]] = [set() for _ in states]
+        for at in sorted(range(1, len(states)), key=lambda at: states[at].length):
+            own = {number for number, end in states[at].ends if number < len(self.phrases) and end == self.sizes[number]}
+            self.phrases_at[at] = own | self.phrases_at[states[at].link]
         pairs = {(a, b) for tokens in sequences for a, b in zip(tokens, tokens[1:])}
         self.pairs = np.zeros((len(self.vocabulary) + 1,) * 2, bool)
         self.pairs[tuple(zip(*pairs))] = True
@@ -152,12 +158,11 @@ class Scanner:
         phrases, runs = [], []
         found = [*self.automaton.match(tokens), (0, 0)]
         for i, (state, length) in enumerate(found[:-1]):
-            ends = self.automaton.states[state].ends
-            for sequence, end in ends:
-                if sequence < len(self.phrases) and end == self.sizes[sequence] <= length:
-                    phrases.append((start + i + 1 - end, sequence))
+            for phrase in self.phrases_at[state]:
+                if self.sizes[phrase] <= length:
+                    phrases.append((start + i + 1 - self.sizes[phrase], phrase))
             if length >= LEAST_RUN and found[i + 1][1] <= length:
-                for sequence, end in ends:
+                for sequence, end in self.automaton.states[state].ends:
                     if sequence >= len(self.phrases):
                         runs.append((start + i + 1 - length, start + i + 1, sequence, end))
         return phrases, runs
