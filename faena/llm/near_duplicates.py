@@ -284,7 +284,7 @@ class _Groups:
                 ends = self.edges.select(F.explode(F.array("a", "b")).alias("v"))
                 labels = components(ends, self.edges)
                 self.labels = stored(labels.select(F.col("v").alias("node"), F.col("component").alias("label")), "groups")
-            pairs, tested = ranked.where(F.col("place") > tested).select("a", "b", "matches"), tested * 8
+            pairs, tested = ranked.where(F.col("place") > tested).select("a", "b", "matches"), tested * 32
 
 
 def _grouped(documents: DataFrame, size: int) -> DataFrame:
