@@ -4,10 +4,10 @@ Texts with the same set of shingles are one node from the start, so exact copies
 signatures put similar nodes into common buckets. Comparing all members of a bucket would square its size, so links are
 sought in two steps:
 
-1. Every node is compared with one hub of each of its buckets, from the most similar on, until it is linked to one.
-   That joins most of any group.
+1. Each bucket's most central node is its hub. Every node is compared with the hub that it shares most buckets with,
+   which joins most of any group.
 2. What is left are nodes that share a bucket with a group they don't belong to. Only these are compared with the
-   others there, block by block, and tested from the most similar on, until they are linked or no candidate is left.
+   others there, in blocks of bounded size.
 
 Candidates are verified in sequence: signatures are compared batch by batch, and a pair is dropped as soon as the
 posterior probability that its similarity reaches the threshold is below `MISS`. Those that survive are confirmed on
@@ -20,8 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faena.llm.stored import stored
@@ -31,16 +30,12 @@ from faena.operators.graph import components
 PERCENT = 80
 #: 25 bands of 5 hashes miss a pair at the threshold with a chance of 0.00005, and a closer one more rarely.
 BANDS, ROWS = 25, 5
-HASHES = 512
-#: Hubs are told by the first 128 hashes. Strangers need all: they are many pairs, mostly just below the threshold.
-HUB_HASHES = 128
+HASHES = 128
 BATCH = 32
 #: The chance at which a pair is given up that may reach the threshold.
-MISS = 1e-3
+MISS = 1e-4
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 500
-#: Up to so many pairs are sent to the executors whole (under 10 MB).
-FEW_PAIRS = 100_000
 
 _FACTORS = np.random.default_rng(7).integers(1 << 20, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -57,6 +52,9 @@ def least_matches(seen: int) -> int:
     return seen
 
 
+_LEAST = {seen: least_matches(seen) for seen in range(BATCH, HASHES + 1, BATCH)}
+
+
 def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, by row; a text of fewer words than `size` is one shingle."""
     words = find_words(column, NOT_SPACE, lower=True)
@@ -68,20 +66,25 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         values.append(hash_runs(hashes, length)[words.first[short]])
         own.append(short)
     values, own = np.concatenate(values), np.concatenate(own)
-    _, first = np.unique(mix(values ^ (own.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25))), return_index=True)
-    first = first[np.argsort(own[first], kind="stable")]
-    return values[first], own[first]
+    order = np.lexsort((values, own))
+    values, own = values[order], own[order]
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (own[1:] != own[:-1])
+    return values[new], own[new]
 
 
 def _sign(documents: DataFrame, size: int) -> DataFrame:
-    """Each row's number of shingles, the name of its `set`, a `sketch` of a byte per hash, and its band keys."""
+    """Each row's shingles, the name of their `set`, a `sketch` of a byte per hash, and its band keys.
+
+    `shingles` holds the upper halves of the sorted 64-bit hashes, which tell the shingles of two texts apart.
+    """
 
     def run(batches):
         for piece in pieces(batches, "text"):
             values, row = shingles(piece["text"], size)
             count = np.bincount(row, minlength=piece.num_rows)
             filled = np.flatnonzero(count)
-            sets, sketches, bands = ([None] * piece.num_rows for _ in range(3))
+            sets, sketches, bands, whole = ([None] * piece.num_rows for _ in range(4))
             if len(filled):
                 start = np.searchsorted(row, filled)
                 names = [np.add.reduceat(mix(values ^ np.uint64(salt)), start) for salt in (0x1B873593, 0xCC9E2D51)]
@@ -93,7 +96,8 @@ def _sign(documents: DataFrame, size: int) -> DataFrame:
                     keys = mix(keys ^ least[:, place * BANDS : (place + 1) * BANDS]) + np.arange(BANDS, dtype=np.uint64)
                 for i, at in enumerate(filled.tolist()):
                     sets[at] = f"{names[0][i]:016x}{names[1][i]:016x}"
-                    sketches[at], bands[at] = sketch[i].tobytes(), keys[i].view(np.int64)
+                    sketches[at], bands[at] = sketch[i].tobytes(), keys[i].tobytes()
+                    whole[at] = short[start[i] : start[i] + count[at]].tobytes()
             yield pa.record_batch(
                 {
                     "doc_id": piece["doc_id"],
@@ -101,84 +105,107 @@ def _sign(documents: DataFrame, size: int) -> DataFrame:
                     "n_shingles": pa.array(count, pa.int64()),
                     "set": pa.array(sets, pa.string()),
                     "sketch": pa.array(sketches, pa.binary()),
-                    "bands": pa.array(bands, pa.list_(pa.int64())),
+                    "bands": pa.array(bands, pa.binary()),
+                    "shingles": pa.array(whole, pa.binary()),
                 }
             )
 
-    return _texts(documents).mapInArrow(
-        run, "doc_id bigint, digest bigint, n_shingles bigint, set string, sketch binary, bands array<bigint>"
-    )
-
-
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(
+    texts = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("digest"),
         F.col("text").cast("string").alias("text"),
     )
+    signed = texts.mapInArrow(
+        run,
+        "doc_id bigint, digest bigint, n_shingles bigint, set string, sketch binary, bands binary, shingles binary",
+    )
+    return signed.withColumn("node", F.monotonically_increasing_id())
+
+
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """(node, bucket) for every band of every node."""
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring(F.col("bands"), i * 8 + 1, F.lit(8)))
+    return nodes.select("node", F.explode(keys).alias("bucket"))
+
 
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
-def _survive(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs of sketches pass every batch, and how many hashes they agree in."""
-    left_over, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
-    for seen in range(BATCH, left.shape[1] + 1, BATCH):
+
+def _survivors(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of sketches pass every batch."""
+    left_over, matches = np.arange(len(right)), np.zeros(len(right), np.int64)
+    for seen in range(BATCH, HASHES + 1, BATCH):
         part = slice(seen - BATCH, seen)
         matches = matches + (left[left_over, part] == right[left_over, part]).sum(1)
         keep = matches >= _LEAST[seen]
         left_over, matches = left_over[keep], matches[keep]
-    return left_over, matches
+    return left_over
 
 
-_LEAST = {seen: least_matches(seen) for seen in range(BATCH, HASHES + 1, BATCH)}
-_PAIR = "a bigint, b bigint, matches int"
+def _linked(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the other sets are similar enough to the own one; all are sorted and not empty."""
+    sizes = np.array([len(other) for other in others])
+    values = np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return (common > 0) & (100 * common >= PERCENT * (len(own) + sizes - common))
 
 
-def _sketches(column: pa.Array, hashes: int = HASHES) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, hashes)
+def _similar_size(a, b):
+    return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
 
 
-def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, matches = _survive(*[_sketches(batch[name], HUB_HASHES) for name in ("sketch", "hub_sketch")])
-        pairs = batch.select(["a", "b"]).take(pa.array(kept))
-        yield pairs.append_column("matches", pa.array(matches, pa.int32()))
+def _hub_links(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Links (a, b) of nodes with the hub that they share most buckets with."""
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    centre = F.max(F.struct("weight", "node"))
+    hubs = shared.join(weights, "node").groupBy("bucket").agg(centre.alias("hub"))
+    common = shared.join(hubs, "bucket").where("node <> hub.node").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
+    pairs = common.groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best")).select("node", "best.hub.node")
+    pairs = pairs.toDF("a", "b")
 
-
-def _similar_size(a: str, b: str):
-    return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
-
-
-def _hub_pairs(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each node with the hubs of its buckets that it may be similar to (the least node of a bucket is its hub)."""
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    pairs = buckets.join(hubs, "bucket").where("node > b").select(F.col("node").alias("a"), "b").distinct()
-    sketch = F.substring("sketch", 1, HUB_HASHES)
-    own = nodes.select(F.col("node").alias("a"), sketch.alias("sketch"), "n_shingles")
-    hub = nodes.select(F.col("node").alias("b"), sketch.alias("hub_sketch"), F.col("n_shingles").alias("hub_size"))
-    pairs = pairs.join(own, "a").join(hub, "b").where(_similar_size("n_shingles", "hub_size"))
-    return pairs.select("a", "b", "sketch", "hub_sketch").mapInArrow(_compare_pairs, _PAIR)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = _survivors(_matrix(batch["sketch"], np.uint8), _matrix(batch["hub_sketch"], np.uint8))
+            near = batch.take(pa.array(kept, pa.int64()))
+            sets = [[np.frombuffer(x, np.uint32) for x in near[n].to_pylist()] for n in ("shingles", "hub_shingles")]
+            links = [bool(_linked(own, [hub])[0]) for own, hub in zip(*sets)]
+            yield near.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
+
+    own = nodes.select(F.col("node").alias("a"), "n_shingles", "sketch", "shingles")
+    hub = nodes.select(F.col("node").alias("b"), *[F.col(n).alias(f"hub_{n}") for n in ("n_shingles", "sketch", "shingles")])
+    pairs = pairs.join(own, "a").join(hub, "b").where(_similar_size(F.col("n_shingles"), F.col("hub_n_shingles")))
+    return pairs.select("a", "b", "sketch", "hub_sketch", "shingles", "hub_shingles").mapInArrow(run, "a bigint, b bigint")
+
+
+def _compare_block(table: pa.Table) -> pa.RecordBatch:
+    """Links of the block's strangers with members of other groups, one for each stranger and group."""
+    table = table.combine_chunks()
+    stranger, names = table["stranger"].to_numpy(), table["node"].to_numpy()
+    sizes, labels = table["n_shingles"].to_numpy(), table["label"].to_numpy()
+    column = {name: table[name].combine_chunks() for name in ("sketch", "bands", "bucket", "shingles")}
+    sketches, bands = _matrix(column["sketch"], np.uint8), _matrix(column["bands"], np.uint64)
+    bucket = _matrix(column["bucket"][:1], np.uint64)[0, 0]
+    sets = [np.frombuffer(value, np.uint32) for value in column["shingles"].to_pylist()]
+    others = np.flatnonzero(~stranger)
+    a, b = [], []
+    for i in np.flatnonzero(stranger).tolist():
+        fit = others[(labels[others] != labels[i]) & _similar_size(sizes[others], sizes[i])]
+        # A pair that shares several buckets is compared in the first of them.
+        fit = fit[bands[i][(bands[fit] == bands[i]).argmax(1)] == bucket]
+        fit = fit[_survivors(np.broadcast_to(sketches[i], (len(fit), HASHES)), sketches[fit])]
+        if len(fit):
+            fit = fit[_linked(sets[i], [sets[j] for j in fit.tolist()])]
+            _, first = np.unique(labels[fit], return_index=True)
+            a += [names[i]] * len(first)
+            b += names[fit[first]].tolist()
+    return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare strangers with members, for rows sorted by block."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        stranger = table["stranger"].to_numpy()
-        names, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
-        labels, sketches = table["label"].to_numpy(), _sketches(table["sketch"].combine_chunks())
-        own, others = np.flatnonzero(stranger), np.flatnonzero(~stranger)
-        _, group = np.unique(labels, return_inverse=True)
-        found: list[tuple] = []
-        for i in own.tolist():
-            small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-            fit = others[(group[others] != group[i]) & (100 * small >= PERCENT * large)]
-            kept, matches = _survive(np.broadcast_to(sketches[i], (len(fit), HASHES)), sketches[fit])
-            found += [(names[i], names[j], m) for j, m in zip(fit[kept].tolist(), matches.tolist())]
-        a, b, matches = zip(*found) if found else ((), (), ())
-        return pa.record_batch(
-            {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "matches": pa.array(matches, pa.int32())}
-        )
-
+    """Compare the rows of each block, for rows sorted by block."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -186,127 +213,62 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         block = table["block"].to_numpy()
         bounds = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1])
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            yield compare(table.slice(start, end - start))
+            yield _compare_block(table.slice(start, end - start))
         rest = table.slice(int(bounds[-1]))
     if rest is not None and rest.num_rows:
-        yield compare(rest)
+        yield _compare_block(rest)
 
 
-def _stranger_pairs(nodes: DataFrame, buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Surviving pairs of different groups that share a bucket.
+def _stranger_links(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links (a, b) between different groups that share a bucket.
 
     In each bucket the nodes outside its largest group, the strangers, meet all others. Both are dealt to blocks, and
     every block of strangers meets every block of members in a task's group of bounded size.
     """
-    members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    groups = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-    mixed = groups.groupBy("bucket").agg(
-        F.max_by("label", F.struct("size", "label")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most")
-    )
-    mixed = mixed.where(F.col("all") > F.col("most")).withColumns(
-        {
-            "member_blocks": F.ceil(F.col("all") / BLOCK).cast("int"),
-            "stranger_blocks": F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int"),
-        }
+    members = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    groups = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = groups.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"))
+    mixed = mixed.where("all > main.n").select(
+        "bucket",
+        F.col("main.label").alias("main"),
+        F.ceil(F.col("all") / BLOCK).cast("int").alias("member_blocks"),
+        F.ceil((F.col("all") - F.col("main.n")) / BLOCK).cast("int").alias("stranger_blocks"),
     )
     members = members.join(mixed, "bucket")
-    place = F.hash("node")
 
     def dealt(rows: DataFrame, stranger: bool) -> DataFrame:
         own, other = ("stranger_blocks", "member_blocks") if stranger else ("member_blocks", "stranger_blocks")
-        mine, met = F.pmod(place, F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        mine, met = F.pmod(F.hash("node"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         rows = rows.withColumn("mine", mine).withColumn("met", met)
         block = F.xxhash64("bucket", *(["mine", "met"] if stranger else ["met", "mine"]))
-        return rows.select(block.alias("block"), "node", "label", F.lit(stranger).alias("stranger"))
+        return rows.select(block.alias("block"), "bucket", "node", "label", F.lit(stranger).alias("stranger"))
 
     rows = dealt(members.where("label <> main"), True).unionByName(dealt(members, False))
-    rows = rows.join(nodes.select("node", "n_shingles", "sketch"), "node")
-    found = rows.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, _PAIR)
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "matches").distinct()
-
-
-def _confirm(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    few = pairs.count() <= FEW_PAIRS
-    homes = nodes.select("node", "home.doc_id", "home.digest")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(homes, "node")
-    wanted = F.broadcast(wanted) if few else wanted
-    none = F.lit(-(1 << 63))
-    texts = _texts(documents).withColumn("doc_id", F.coalesce("doc_id", none))
-    texts = texts.join(wanted.withColumn("doc_id", F.coalesce("doc_id", none)), ["doc_id", "digest"])
-    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
-
-    def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                keys, counts = [], np.zeros(part.num_rows, np.int64)
-                for column in ("text", "other"):
-                    values, row = shingles(part[column], size)
-                    counts += np.bincount(row, minlength=part.num_rows)
-                    keys.append(mix(values ^ (row.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25))))
-                _, where, _ = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-                _, row = shingles(part["text"], size)
-                common = np.bincount(row[where], minlength=part.num_rows)
-                linked = (common > 0) & (100 * common >= PERCENT * (counts - common))
-                yield part.select(["a", "b"]).filter(pa.array(linked))
-
-    left = pairs.select("a", "b").join(texts.withColumnRenamed("node", "a"), "a")
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-    return left.join(right, "b").select("a", "b", "text", "other").mapInArrow(run, "a bigint, b bigint")
-
-
-class _Groups:
-    """The links found so far, and the group of every node that has one."""
-
-    def __init__(self, documents: DataFrame, nodes: DataFrame, size: int):
-        self.documents, self.nodes, self.size = documents, nodes, size
-        self.edges = nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-        self.labels = nodes.select("node", F.col("node").alias("label")).limit(0)
-
-    def add_links(self, pairs: DataFrame) -> None:
-        """Confirm pairs of different groups, for each node from the most similar on, until none is left."""
-        tested = 1
-        while True:
-            of = {end: self.labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in "ab"}
-            apart = pairs.join(of["a"], "a", "left").join(of["b"], "b", "left").where(
-                F.coalesce("a_label", "a") != F.coalesce("b_label", "b")
-            )
-            order = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
-            ranked = apart.select("a", "b", "matches", F.row_number().over(order).alias("place"))
-            ranked = stored(ranked, "candidates")
-            now = ranked.where(F.col("place") <= tested)
-            if now.isEmpty():
-                return
-            new = stored(_confirm(self.documents, self.nodes, now, self.size), "links")
-            if not new.isEmpty():
-                self.edges = self.edges.unionByName(new)
-                ends = self.edges.select(F.explode(F.array("a", "b")).alias("v"))
-                labels = components(ends, self.edges)
-                self.labels = stored(labels.select(F.col("v").alias("node"), F.col("component").alias("label")), "groups")
-            pairs, tested = ranked.where(F.col("place") > tested).select("a", "b", "matches"), tested * 32
+    rows = rows.join(nodes, "node").repartition("block").sortWithinPartitions("block")
+    return rows.mapInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def _grouped(documents: DataFrame, size: int) -> DataFrame:
     """`doc_id`, the text's `digest`, `n_shingles` and the `group` of every row; null without words."""
     signed = stored(_sign(documents, size), "signatures")
-    nodes = (
-        signed.where("n_shingles > 0")
-        .groupBy("set")
-        .agg(
-            F.min(F.struct("doc_id", "digest")).alias("home"),
-            F.min(F.struct("n_shingles", "sketch", "bands")).alias("own"),
-        )
-        .select(F.monotonically_increasing_id().alias("node"), "set", "home", "own.*")
-    )
-    nodes = stored(nodes, "nodes")
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    groups = _Groups(documents, nodes, size)
-    groups.add_links(_hub_pairs(nodes, buckets))
-    groups.add_links(_stranger_pairs(nodes, buckets, groups.labels))
-
-    known = signed.select("doc_id", "digest", "n_shingles", "set").join(nodes.select("set", "node"), "set", "left")
-    known = known.join(groups.labels, "node", "left")
+    own = F.min(F.struct("node", "bands")).alias("own")
+    first = stored(signed.where("n_shingles > 0").groupBy("set").agg(own).select("set", "own.*"), "sets")
+    buckets = _buckets(first)
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(buckets.join(sizes, "bucket"), "buckets")
+    nodes = signed.select("node", "n_shingles", "sketch", "bands", "shingles")
+    nodes = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "candidates")
+
+    def groups(links: DataFrame) -> DataFrame:
+        ends = links.select(F.explode(F.array("a", "b")).alias("v"))
+        return stored(components(ends, links).toDF("node", "label"), "groups")
+
+    links = stored(_hub_links(nodes, shared), "links")
+    more = stored(_stranger_links(nodes, shared, groups(links)), "links")
+    labels = groups(links.unionByName(more))
+
+    known = signed.select("doc_id", "digest", "n_shingles", "set").join(first.select("set", "node"), "set", "left")
+    known = known.join(labels, "node", "left")
     return known.select("doc_id", "digest", "n_shingles", F.coalesce("label", "node").alias("group"))
 
 
