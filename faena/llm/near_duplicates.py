@@ -36,6 +36,8 @@ BATCH = 32
 MISS = 1e-4
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 500
+#: Lists of up to so many nodes or pairs are sent to the executors whole (8 or 16 MB); longer ones are joined by shuffle.
+FEW = 1_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1 << 20, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -153,6 +155,10 @@ def _linked(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return (common > 0) & (100 * common >= PERCENT * (len(own) + sizes - common))
 
 
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= FEW else rows
+
+
 def _similar_size(a, b):
     return (100 * a >= PERCENT * b) & (100 * b >= PERCENT * a)
 
@@ -164,7 +170,7 @@ def _hub_links(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     hubs = shared.join(weights, "node").groupBy("bucket").agg(centre.alias("hub"))
     common = shared.join(hubs, "bucket").where("node <> hub.node").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("n"))
     pairs = common.groupBy("node").agg(F.max(F.struct("n", "hub")).alias("best")).select("node", "best.hub.node")
-    pairs = pairs.toDF("a", "b")
+    pairs = stored(pairs.toDF("a", "b"), "pairs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +182,7 @@ def _hub_links(nodes: DataFrame, shared: DataFrame) -> DataFrame:
 
     own = nodes.select(F.col("node").alias("a"), "n_shingles", "sketch", "shingles")
     hub = nodes.select(F.col("node").alias("b"), *[F.col(n).alias(f"hub_{n}") for n in ("n_shingles", "sketch", "shingles")])
-    pairs = pairs.join(own, "a").join(hub, "b").where(_similar_size(F.col("n_shingles"), F.col("hub_n_shingles")))
+    pairs = own.join(_sent_if_few(pairs), "a").join(hub, "b").where(_similar_size(F.col("n_shingles"), F.col("hub_n_shingles")))
     return pairs.select("a", "b", "sketch", "hub_sketch", "shingles", "hub_shingles").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -257,7 +263,8 @@ def _grouped(documents: DataFrame, size: int) -> DataFrame:
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(buckets.join(sizes, "bucket"), "buckets")
     nodes = signed.select("node", "n_shingles", "sketch", "bands", "shingles")
-    nodes = stored(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "candidates")
+    wanted = _sent_if_few(shared.select("node").distinct())
+    nodes = stored(nodes.join(wanted, "node", "left_semi"), "candidates")
 
     def groups(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("v"))
