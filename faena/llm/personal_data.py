@@ -1,6 +1,6 @@
 """Find personal data and credentials in texts.
 
-Fixed patterns find the well-formed cases. A semi-Markov conditional random field finds the rest: it scores whole
+Fixed patterns find the well-formed cases, credentials in known spellings among them. A semi-Markov conditional random field finds the rest: it scores whole
 candidate spans of up to `MOST_CHUNKS` neighbouring chunks by what they look like (digits and letters, check sum,
 grouping), and dynamic programming chooses boundaries and kinds of all entities of a passage together. It is trained
 on what the patterns find in a bounded sample of the corpus, with features general enough to know other spellings.
@@ -9,6 +9,7 @@ on what the patterns find in a bounded sample of the corpus, with features gener
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from faena.llm.words import NOT_SPACE, find_words, pieces
 
-#: Kinds of the fixed patterns, then the one that only the field finds.
+#: Kinds that `pattern_spans` finds, then credentials.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "key")
 
@@ -31,8 +32,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Spellings of credentials that the field is shown as examples.
-_KEY = re.compile(r"(?<!\S)(?:AKIA[0-9A-Z]{16}|(?:password|passwd|secret|token|api_?key)=[^\s]{8,})(?!\S)")
+#: What a credential is called, in any letter case, also within a longer name such as `DB_PASSWORD`.
+_NAME = re.compile("(?i:password|passwd|secret|token|api[_-]?key)")
+#: A value given to a name. After a colon, which prose has too, it must be quoted or hold a digit.
+_VALUE = r"""["']?\s*(?:=\s*["']?[^\s"'=]\S{7,}|:(?!//)\s*(?:["']|(?=\S{0,80}[0-9]))\S{8,})"""
+#: Known spellings of credentials, such as `password=...`, `token = "..."` and `"api_key": "..."`.
+_KEY = re.compile(rf"(?<![0-9A-Za-z])AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])|{_NAME.pattern}[\w-]{{0,30}}{_VALUE}")
 
 MOST_CHUNKS = 5
 #: The field is trained on the passages of at most so many documents, and on at most so many passages.
@@ -78,23 +83,28 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 @dataclass(frozen=True)
 class Passage:
-    """Neighbouring chunks (runs without white space) that hold digits or `@`; `chunks` are spans of `text`."""
+    """Neighbouring chunks (runs without white space) that may be part of an entity; `chunks` are spans of `text`."""
 
     text: str
     chunks: tuple[tuple[int, int], ...]
 
     def segment(self, first: int, last: int) -> tuple[int, int]:
-        """The span of some chunks, without the punctuation around it."""
+        """The span of some chunks, without the punctuation around it but with the end of a quotation within."""
         start, end = self.chunks[first][0], self.chunks[last][1]
-        inner = self.text[start:end].rstrip(".,;:!?)\"']}>")
-        return start + len(inner) - len(inner.lstrip("\"'([{<")), start + len(inner)
+        end = start + len(self.text[start:end].rstrip(".,;:!?)\"']}>"))
+        start = end - len(self.text[start:end].lstrip("\"'([{<"))
+        after = self.text[end : end + 1]
+        return start, end + (after in ("'", '"') and self.text.count(after, start, end) % 2)
 
 
 def passages(text: str) -> Iterator[tuple[int, Passage]]:
-    """Each passage of a text, with its start."""
+    """Each passage of a text, with its start; its chunks hold digits or `@`, or belong to a credential."""
     own: list[tuple[int, int]] = []
+    keys, at = [match.span() for match in _KEY.finditer(text)], 0
     for chunk in re.finditer(r"[^ \t-\r]+", text):
-        if re.search("[0-9@]", chunk[0]):
+        while at < len(keys) and keys[at][1] <= chunk.start():
+            at += 1
+        if at < len(keys) and keys[at][0] < chunk.end() or re.search("[0-9@]", chunk[0]):
             own.append(chunk.span())
         elif own:
             yield _passage(text, own)
@@ -108,7 +118,17 @@ def _passage(text: str, chunks: list[tuple[int, int]]) -> tuple[int, Passage]:
     return start, Passage(text[start : chunks[-1][1]], tuple((a - start, b - start) for a, b in chunks))
 
 
-_FEATURES = 24
+def known_keys(passage: Passage) -> list[Span]:
+    """The credentials in known spellings, name included."""
+    starts, found = [start for start, _ in passage.chunks], []
+    for match in _KEY.finditer(passage.text):
+        first, last = (bisect_right(starts, at) - 1 for at in (match.start(), match.end() - 1))
+        found.append(("key", *passage.segment(first, last)))
+    return list(dict.fromkeys(found))
+
+
+_ASSIGNED = re.compile(f"[A-Za-z_]{_VALUE}$")
+_FEATURES = 27
 
 
 def span_features(span: str) -> tuple[int, ...]:
@@ -117,6 +137,7 @@ def span_features(span: str) -> tuple[int, ...]:
     letters, chunks = sum(c.isalpha() for c in span), span.count(" ") + 1
     parts, count = span.split("."), len(digits)
     long = chunks == 1 and len(span) >= 14
+    value = _ASSIGNED.search(span) if "=" in span or ":" in span else None
     return tuple(
         i
         for i, has in enumerate(
@@ -145,6 +166,9 @@ def span_features(span: str) -> tuple[int, ...]:
                 "(" in span,
                 "-" in span,
                 "/" in span,
+                value is not None,
+                value is not None and bool(re.search("[^0-9A-Za-z][0-9A-Fa-f]{8,}[\"']?$", span)),
+                value is not None and bool(_NAME.search(span, 0, value.start() + 1)),
             )
         )
         if has
@@ -253,8 +277,8 @@ def learn_field(documents: DataFrame) -> SpanField:
     examples = []
     for row in rows:
         passage = next(passages(row["passage"]))[1]
-        spans, taken = [("key", *match.span()) for match in _KEY.finditer(passage.text)], []
-        for kind, start, end in spans + pattern_spans(passage.text):
+        taken = []
+        for kind, start, end in known_keys(passage) + pattern_spans(passage.text):
             if not any(start < b and a < end for _, a, b in taken):
                 taken.append((kind, start, end))
         examples.append((passage, taken))
@@ -262,11 +286,19 @@ def learn_field(documents: DataFrame) -> SpanField:
 
 
 def find_in_text(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
-    """The spans of the fixed patterns, and those with the field's added where they overlap none."""
+    """The spans of `pattern_spans`, and those with credentials and the field's added.
+
+    What the field finds is added where it overlaps nothing else. A credential in a known spelling always is, as a
+    number or address within it is only a part of the secret.
+    """
     base = pattern_spans(text)
     taken, at, more = sorted((start, end) for _, start, end in base), 0, []
     for offset, passage in passages(text):
+        keys = known_keys(passage)
+        more += [(kind, start + offset, end + offset) for kind, start, end in keys]
         for kind, start, end in field.find(passage):
+            if any(a < end and start < b for _, a, b in keys):
+                continue
             start, end = start + offset, end + offset
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
