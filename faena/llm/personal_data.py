@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faena.llm.words import NOT_SPACE, find_words, pieces
+from faena.llm.words import pieces
 
 #: Kinds that `pattern_spans` finds, then credentials.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +39,8 @@ _NAME = re.compile("(?i:password|passwd|secret|token|api[_-]?key)")
 _VALUE = r"""["']?\s*(?:=\s*["']?[^\s"'=]\S{7,}|:(?!//)\s*(?:["']|(?=\S{0,80}[0-9]))\S{8,})"""
 #: Known spellings of credentials, such as `password=...`, `token = "..."` and `"api_key": "..."`.
 _KEY = re.compile(rf"(?<![0-9A-Za-z])AKIA[0-9A-Z]{{16}}(?![0-9A-Za-z])|{_NAME.pattern}[\w-]{{0,30}}{_VALUE}")
+#: What a text must hold to be searched: a digit, `@`, or what a credential without either starts with.
+_TELLING = f"[0-9@]|AKIA[A-Z]{{16}}|{_NAME.pattern}"
 
 MOST_CHUNKS = 5
 #: The field is trained on the passages of at most so many documents, and on at most so many passages.
@@ -264,7 +267,7 @@ class SpanField:
 def learn_field(documents: DataFrame) -> SpanField:
     """Train the field on the passages of a bounded sample: the documents whose ids hash lowest."""
     ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_DOCUMENTS)
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(_TELLING))
 
     def run(batches):
         for batch in batches:
@@ -308,11 +311,8 @@ def find_in_text(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
 
 
 def _texts_to_search(column: pa.Array) -> np.ndarray:
-    """The rows with a digit or `@`; no others can hold anything."""
-    words = find_words(column, NOT_SPACE)
-    telling = np.zeros(256, bool)
-    telling[list(b"0123456789@")] = True
-    return np.unique(np.searchsorted(words.offsets, np.flatnonzero(telling[words.data[:-8]]), side="right") - 1)
+    """The rows that may hold something."""
+    return np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, _TELLING), False).to_numpy(zero_copy_only=False))
 
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
