@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import byte_classifier, decontamination, licences, near_duplicates, personal_data, piece_encoding, quality_rules, repeated_text, url_reputation
+from faena.llm import byte_classifier, byte_pairs, decontamination, licences, near_duplicates, personal_data, piece_encoding, quality_rules, repeated_text, url_reputation
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -122,3 +122,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     table = piece_encoding.PieceTable.of_model(piece_encoding.default_model())
     found = piece_encoding.encode_documents(_table(spark, folder, "documents"), table)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "same")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The byte-pair tokens of each document and the text that they decode to, as digests."""
+    vocabulary = byte_pairs.PairVocabulary.of_file(byte_pairs.default_vocabulary())
+    encoded = byte_pairs.encode_documents(_table(spark, folder, "documents"), vocabulary)
+    return byte_pairs.decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
