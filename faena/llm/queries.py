@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faena.llm import byte_classifier, byte_pairs, decontamination, licences, near_duplicates, personal_data, piece_encoding, quality_rules, repeated_text, url_reputation
+from faena.llm import byte_classifier, byte_pairs, decontamination, licences, near_duplicates, personal_data, piece_encoding, quality_rules, repeated_text, url_reputation, vector_codes
+from faena.llm.stored import stored
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -134,3 +135,13 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The short code of each embedding, its error, and the error of all embeddings of its label."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    codes = stored(codes, "vector_codes")
+    totals = codes.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
