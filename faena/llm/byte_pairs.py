@@ -27,7 +27,7 @@ from faena.llm.words import pieces, text_bytes
 #: How byte-level vocabularies cut a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Texts are encoded in stretches of so many bytes, or one by one if longer.
-STRETCH = 24 << 20
+STRETCH = 6 << 20
 
 
 def byte_characters() -> list[str]:
