@@ -92,12 +92,24 @@ FIELD_COLUMNS = (
 )
 SECONDS_COLUMNS = ("HBS_ESTIMADAS", "HBS_RESTANTES")
 
-# Names of the five published outputs.
+# Display name that feeds each report column; the creation date has a name of its own.
+COLUMN_DISPLAY_NAMES = {column: name for name, column in DISPLAY_NAME_COLUMNS.items()} | {"CREACION": "Fecha de Creación"}
+
+# Report columns that a run may do without.
+OPTIONAL_COLUMNS = ("LIMITE", "JUSTIFICACION_LIMITE")
+
+# Fields of the change log that make up an issue's history.
+STATUS_CHANGES = "status"
+RESPONSIBLE_CHANGES = "customfield_16100"
+
+# Names of the published outputs.
 REPORT_REGISTROS = "REGISTROS"
 REPORT_FASES = "FASES"
 REPORT_BLOQUEOS = "BLOQUEOS"
 REPORT_HBS = "HBS"
 REPORT_COMENTARIOS = "COMENTARIOS_BLOQUEO"
+REPORT_TIEMPO_BLOQUEO = "TIEMPO_BLOQUEO"
+REPORT_CAMBIOS = "CAMBIOS"
 
 # As-of instant of the bundled export snapshot: the jobs that take (spark, root)
 # report "today" as of this UTC instant unless they are given another one.

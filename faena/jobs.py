@@ -1,26 +1,30 @@
 """Runnable jobs: each reads an export folder and returns one result DataFrame.
 
 Every job takes the Spark session and the folder holding the exported tables
-(``projects``, ``field_catalog``, ``issue_pages``, ``issue_comments`` as Parquet),
+(``projects``, ``field_catalog``, ``issue_pages``, ``issue_comments``, ``issue_changes`` as Parquet),
 plus its own parameters with defaults. Jobs that depend on "today" take an
 ``as_of`` UTC instant; the default is the as-of of the bundled snapshot.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faena import config, session
 from faena.functions.render import render_cells
+from faena.operators import history as history_ops
 from faena.operators import ingest, links
-from faena.plans import analytics, daily, graph, reports
+from faena.plans import analytics, daily, graph, history, reports
 from faena.plans.snapshot import Export
 from faena.sources import sheets
 
 AS_OF = config.SNAPSHOT_AS_OF
+log = logging.getLogger(__name__)
 
 
 def _export(spark: SparkSession, root: str, as_of: datetime = AS_OF, **kw) -> Export:
@@ -76,8 +80,29 @@ def scoped_issues(spark: SparkSession, root: str, category: str = config.DEFAULT
 
 
 def read_comments(spark: SparkSession, root: str) -> DataFrame:
-    """The comment log, each comment once in its latest version."""
-    return analytics.comment_log(_export(spark, root))
+    """The comment log, each comment once in its latest version; logs how many creation times cannot be read."""
+    ex = _export(spark, root)
+    log.warning("comments: %s exported rows have an unreadable creation time", analytics.unreadable_comment_dates(ex))
+    return analytics.comment_log(ex)
+
+
+def issues_by_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The flat issue table of an export whose tracker gave its fields new ids: each column's field is found by name.
+
+    Logs every column whose field has a new id or none.
+    """
+    ex = _export(spark, root)
+    columns = ingest.fields_by_catalog(ex.field_catalog)
+    for (column, found), (_, expected) in zip(columns, config.FIELD_COLUMNS):
+        if found != expected:
+            log.warning("%s: field %s is now %s", column, expected, found or "missing, so the column is empty")
+    return ingest.flatten(ex.listings, columns=columns)
+
+
+def issue_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Status and responsible of every issue over time, written to ``output`` (a scratch folder by default)."""
+    ex = _export(spark, root)
+    return _written(spark, history_ops.issue_history(ex.changes, ex.cfg), output, "issue_history")
 
 
 def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +159,19 @@ def daily_reports(spark: SparkSession, root: str, out_root: str | None = None,
     return daily.daily_reports(_export(spark, root, as_of), out_root)
 
 
+def blocked_time_report(spark: SparkSession, root: str, as_of: datetime = AS_OF, out_root: str | None = None,
+                        name: str = config.REPORT_TIEMPO_BLOQUEO) -> DataFrame:
+    """TIEMPO_BLOQUEO: how often and how long each in-scope issue has been blocked, as text cells."""
+    return render_cells(_published(_export(spark, root, as_of), history.blocked_time, ["CLAVE"], name, out_root))
+
+
+def daily_changes(spark: SparkSession, root: str, as_of: datetime = AS_OF, days: int = 1,
+                  out_root: str | None = None) -> DataFrame:
+    """CAMBIOS: what changed in the in-scope issues in the last ``days``."""
+    build = partial(history.daily_changes, days=days)
+    return _published(_export(spark, root, as_of), build, ["CLAVE"], config.REPORT_CAMBIOS, out_root)
+
+
 # -- report building blocks ----------------------------------------------------------
 
 def blocked_last_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +281,12 @@ work_code_collisions = _analysis(analytics.work_code_collisions)
 multi_centre_issues = _analysis(analytics.multi_centre_issues)
 duplicate_listings = _analysis(analytics.duplicate_listings)
 date_parse_failures_table = _analysis(analytics.date_parse_failures)
+field_catalog_check = _analysis(analytics.field_catalog_check)
+monthly_status_flow = _analysis(history.monthly_status_flow)
+comment_response_times = _analysis(history.comment_response_times)
+delivery_times = _analysis(history.delivery_times)
+dependency_schedule = _analysis(graph.dependency_schedule)
+blocker_resolution_lag = _analysis(graph.blocker_resolution_lag)
 workload_by_project_month = _analysis(analytics.workload_by_project_month)
 workload_by_centre_forecast = _analysis(analytics.workload_by_centre_forecast)
 workload_by_responsible = _analysis(analytics.workload_by_responsible)

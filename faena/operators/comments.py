@@ -24,6 +24,7 @@ def comment_versions(raw: DataFrame) -> DataFrame:
         F.col("created").alias("raw_created"),
         "exported_at",
         scalars.parse_utc(F.col("updated")).alias("updated_at"),
+        F.col("author.account_id").alias("account_id"),
     )
 
 
@@ -36,13 +37,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """
     best = F.max(F.struct(
         "exported_at", "updated_at", "body",
-        "CLAVE", "comment_pos", "created", "author", "raw_created",
+        "CLAVE", "comment_pos", "created", "author", "raw_created", "account_id",
     )).alias("v")
     return versions.groupBy("comment_id").agg(best).select(
         "comment_id",
         *[F.col(f"v.{c}").alias(c) for c in (
             "CLAVE", "comment_pos", "created", "author", "body", "raw_created",
-            "exported_at", "updated_at",
+            "exported_at", "updated_at", "account_id",
         )],
     )
 
@@ -63,6 +64,17 @@ def read_comments(raw: DataFrame, observation: Observation | None = None) -> Dat
     return latest_versions(versions)
 
 
+def read_comments_near(raw: DataFrame, keys: DataFrame, key_col: str = "CLAVE") -> DataFrame:
+    """The latest versions of all comments that some version lists under one of ``keys``.
+
+    A first pass over ids and issue keys alone finds them, so that a report on few issues neither shuffles nor ranks
+    the bodies of all comments. The latest version may lie under another issue, so the result is still to be filtered.
+    """
+    wanted = keys.select(F.col(key_col).alias("_k")).distinct()
+    ids = raw.join(wanted, F.col("issue_key") == F.col("_k"), "left_semi").select("comment_id").distinct()
+    return latest_versions(comment_versions(raw.join(ids, "comment_id", "left_semi")))
+
+
 def comments_of(comments: DataFrame, keys: DataFrame, key_col: str = "CLAVE") -> DataFrame:
     """Comments whose issue is among ``keys`` (a semi-join; keys stay distributed).
 

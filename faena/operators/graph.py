@@ -1,6 +1,6 @@
 """Graph walks over issue links as iterated joins.
 
-Both algorithms advance one step per Spark job and cut the lineage after every
+The algorithms advance one step per Spark job and cut the lineage after every
 step with a reliable checkpoint in the shared checkpoint folder, so the plan
 stays small however many steps the walk takes and a lost executor recomputes
 only the last step.
@@ -9,6 +9,7 @@ only the last step.
   (start, node, depth) is joined to the edges on ``node`` and anti-joined with
   what each start has already reached, so each pair is found once, at its least
   depth, and cycles end the walk.
+* ``schedule`` lets every node start after all that it depends on, level by level.
 * ``components`` labels every vertex with the least key of its connected
   component by alternating large-star and small-star rounds, which contract
   every component into a star around its least vertex in O(log n) rounds.
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from faena import session
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
+    """The rows, checkpointed in the shared folder, so that what follows has a short plan."""
     session.checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -35,12 +37,12 @@ def reach(edges: DataFrame, starts: DataFrame):
     with the least number of edges, the start itself never included, and the
     starts that can reach themselves.
     """
-    e = _cut(edges.select("src", "dst"))
+    e = cut(edges.select("src", "dst"))
     frontier = starts.select("start").distinct().join(
         e, F.col("start") == F.col("src")
     ).select("start", F.col("dst").alias("node"))
     cycles = [frontier.filter(F.col("node") == F.col("start")).select("start")]
-    frontier = _cut(frontier.filter(F.col("node") != F.col("start")).distinct()
+    frontier = cut(frontier.filter(F.col("node") != F.col("start")).distinct()
                     .withColumn("depth", F.lit(1)))
     reached = [frontier]
     # Every step is checkpointed, so ``visited`` is a union of checkpointed
@@ -56,7 +58,7 @@ def reach(edges: DataFrame, starts: DataFrame):
         fresh = step.filter(F.col("node") != F.col("start")).distinct().join(
             visited, ["start", "node"], "left_anti"
         ).withColumn("depth", F.lit(depth))
-        fresh = _cut(fresh)
+        fresh = cut(fresh)
         if fresh.isEmpty():
             break
         reached.append(fresh)
@@ -71,6 +73,48 @@ def reach(edges: DataFrame, starts: DataFrame):
     return pairs, cyc.distinct()
 
 
+def schedule(nodes: DataFrame, edges: DataFrame, today) -> DataFrame:
+    """Earliest end of every node once it waits for the nodes that it depends on.
+
+    ``nodes`` has ``node``, ``start`` and ``days`` (from start to end), ``edges`` distinct pairs (src depends on dst)
+    of them. A node starts on the later of its own start and the day after the latest end among its dependencies, and
+    ends no earlier than ``today``. Returns ``node``, ``end`` and ``waits_for``, the dependency that sets its start
+    (the least key of several), null if none does. Nodes on a cycle, and all that depend on one, are left out.
+
+    Each round settles the nodes whose dependencies are all settled. Only nodes that still wait, and the edges
+    between them, are carried on, so the rounds get smaller and their number is the length of the longest chain.
+    """
+    def settled(ready: DataFrame) -> DataFrame:
+        late = F.col("latest.end") >= F.col("start")
+        begin = F.when(late, F.date_add("latest.end", 1)).otherwise(F.col("start"))
+        end = F.greatest(today, F.date_add(begin, F.col("days")))
+        return ready.select("node", end.alias("end"), F.when(late, F.col("latest.node")).alias("waits_for"))
+
+    # ``latest`` sorts by the latest end first, then by the least key.
+    none = F.lit(None).cast("struct<before: int, node: string, end: date>")
+    waiting = edges.select(F.col("src").alias("node")).distinct()
+    done = cut(settled(nodes.join(waiting, "node", "left_anti").withColumn("latest", none)))
+    open_nodes = cut(nodes.join(waiting, "node", "left_semi").withColumn("latest", none))
+    open_edges, rounds = cut(edges.select("src", "dst")), [done]
+    while not open_nodes.isEmpty():
+        met = open_edges.join(done.select(F.col("node").alias("dst"), "end"), "dst")
+        latest = F.min(F.struct((-F.unix_date("end")).alias("before"), F.col("dst").alias("node"), "end"))
+        met = met.groupBy(F.col("src").alias("node")).agg(latest.alias("new"))
+        open_edges = cut(open_edges.join(done.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
+        left = open_edges.select(F.col("src").alias("node"), F.lit(True).alias("waits")).distinct()
+        known = open_nodes.join(met, "node", "left").join(left, "node", "left")
+        known = cut(known.withColumn("latest", F.least("latest", "new")).drop("new"))
+        done = cut(settled(known.filter(F.col("waits").isNull())))
+        if done.isEmpty():
+            break
+        rounds.append(done)
+        open_nodes = known.filter(F.col("waits")).drop("waits")
+    out = rounds[0]
+    for more in rounds[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -106,11 +150,11 @@ def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     joins, and is checkpointed. At the fixed point every component is a star
     around its least vertex.
     """
-    current = _cut(edges.select("a", "b").filter(
+    current = cut(edges.select("a", "b").filter(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     while True:
-        nxt = _cut(_small_star(_large_star(current)))
+        nxt = cut(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:

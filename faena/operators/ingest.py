@@ -43,6 +43,31 @@ def field_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
+def field_sources(catalog: DataFrame) -> list[tuple[str, str, str, list[str]]]:
+    """(report column, display name, expected field id, ids that the catalog has under that name) of every column.
+
+    The catalog is metadata of bounded size, so the few rows that name report columns are read here.
+    """
+    expected = {"CLAVE": "key", **dict(config.FIELD_COLUMNS)}
+    names = config.COLUMN_DISPLAY_NAMES
+    found: dict[str, list[str]] = {}
+    for row in catalog.filter(F.col("name").isin(*names.values())).select("id", "name").distinct().collect():
+        found.setdefault(row.name, []).append(row.id)
+    return [(column, names[column], own, sorted(found.get(names[column], []))) for column, own in expected.items()]
+
+
+def fields_by_catalog(catalog: DataFrame) -> tuple[tuple[str, str | None], ...]:
+    """(report column, field id) as the catalog has it now: the expected id, else the only other one of that name.
+
+    The id is None where the name is missing or several other fields share it.
+    """
+    out = []
+    for column, _, expected, ids in field_sources(catalog):
+        if column != "CLAVE":
+            out.append((column, expected if expected in ids else ids[0] if len(ids) == 1 else None))
+    return tuple(out)
+
+
 # -- listings -----------------------------------------------------------------------
 
 def listings(pages: DataFrame) -> DataFrame:
@@ -81,24 +106,30 @@ def select_fields(listed: DataFrame, field_ids=config.REQUESTED_FIELDS) -> DataF
     return listed.select("issue_pos", "key", kept.alias("fields_kept"))
 
 
-def flatten(listed: DataFrame, keep_links: bool = False) -> DataFrame:
+def flatten(
+    listed: DataFrame, keep_links: bool = False, columns: tuple[tuple[str, str | None], ...] = config.FIELD_COLUMNS
+) -> DataFrame:
     """One flat row per listing, each requested field normalised under its column.
 
     The bag is parsed once and its requested fields read in one step into a
     struct; each column is then normalised from its own struct member. With
     ``keep_links`` the typed ``issuelinks`` list is kept as ``links``, from the
-    same parse, so link edges need no second JSON pass.
+    same parse, so link edges need no second JSON pass. ``columns`` names the
+    field of each column; without one, the column is null.
     """
     from faena.schemas import ISSUE_LINKS
 
-    ids = [fid for _, fid in config.FIELD_COLUMNS] + (["issuelinks"] if keep_links else [])
+    ids = [fid for _, fid in columns if fid] + (["issuelinks"] if keep_links else [])
     staged = listed.select(
         "issue_pos", "key",
         json_values.fields_struct(F.try_parse_json("fields"), ids).alias("f"),
     )
     parts: list[Column] = [F.col("issue_pos"), F.col("key")]
     cols: list[Column] = [F.col("issue_pos"), F.col("key").alias("CLAVE")]
-    for i, (column, fid) in enumerate(config.FIELD_COLUMNS):
+    for i, (column, fid) in enumerate(columns):
+        if fid is None:
+            cols.append(F.lit(None).cast("bigint" if column in config.SECONDS_COLUMNS else "string").alias(column))
+            continue
         value = F.col("f")[fid]
         if column in config.SECONDS_COLUMNS:
             parts.append(F.try_variant_get(value, "$", "bigint").alias(f"_s{i}"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from faena import config
 from faena.functions import json_values, scalars
 from faena.operators import comments as comments_ops
-from faena.operators import proration
+from faena.operators import ingest, proration
 from faena.plans import reports
 from faena.plans.snapshot import Export, today
 
@@ -40,6 +40,11 @@ def comment_log(ex: Export) -> DataFrame:
     return ex.comments.select("comment_id", "CLAVE", "comment_pos", "created", "author", "body")
 
 
+def unreadable_comment_dates(ex: Export) -> int:
+    """Exported comment rows whose creation time is missing or cannot be parsed; reads that column only."""
+    return ex.raw_comments.filter(scalars.parse_utc(F.col("created")).isNull()).count()
+
+
 def comment_activity_by_author(ex: Export) -> DataFrame:
     """Comments per author and month, and on how many distinct issues."""
     dated = ex.comments.filter(F.col("created").isNotNull()).select(
@@ -107,7 +112,7 @@ def comment_date_failures(ex: Export) -> DataFrame:
 
 def _recent(ex: Export, keys: DataFrame) -> DataFrame:
     recent = comments_ops.since(
-        comments_ops.comments_of(ex.comments, keys), ex.cfg.as_of, ex.cfg.lookback_days
+        comments_ops.comments_of(ex.comments_near(keys), keys), ex.cfg.as_of, ex.cfg.lookback_days
     )
     return recent.select(
         "comment_id", "CLAVE", F.col("created").alias("FECHA_COMENTARIO"),
@@ -128,15 +133,15 @@ def blocked_issue_recent_comments(ex: Export) -> DataFrame:
 def last_comment_by_date(ex: Export) -> DataFrame:
     """Per blocked in-scope issue, its newest comment by creation time."""
     keys = reports.blocked_keys(ex)
-    newest = comments_ops.comments_of(comments_ops.newest_by_date(ex.comments), keys)
+    newest = comments_ops.comments_of(comments_ops.newest_by_date(ex.comments_near(keys)), keys)
     return keys.join(newest, "CLAVE", "left")
 
 
 def stale_blocked_issues(ex: Export) -> DataFrame:
     """Blocked in-scope issues silent for longer than the look-back window."""
     keys = reports.blocked_keys(ex)
-    last = comments_ops.comments_of(ex.comments, keys).groupBy("CLAVE").agg(
-        F.max("created").alias("last_activity")
+    last = comments_ops.comments_of(
+        ex.comments_near(keys).groupBy("CLAVE").agg(F.max("created").alias("last_activity")), keys
     )
     threshold = F.lit(ex.cfg.as_of - timedelta(days=ex.cfg.lookback_days)).cast("timestamp_ntz")
     joined = keys.join(last, "CLAVE", "left")
@@ -182,12 +187,12 @@ def _blocker_pairs(ex: Export) -> DataFrame:
 
 
 def blocked_hours_by_blocker(ex: Export) -> DataFrame:
-    """Per blocking issue: distinct blocked issues waiting on it and their remaining hours."""
-    rows = reports.blocker_report_ordered(ex).filter(F.col("CLAVE_BLOQUEO").isNotNull())
-    per_pair = rows.groupBy("CLAVE_BLOQUEO", "CLAVE").agg(
-        F.max_by("HBS_RESTANTES", "_o_issue_pos").alias("h"), F.max("DIAS").alias("DIAS")
-    )
-    return per_pair.groupBy("CLAVE_BLOQUEO").agg(
+    """Per blocking issue: distinct blocked issues waiting on it and their remaining hours.
+
+    The hours are those of the blocked issue's last listing, also if that one is no longer blocked.
+    """
+    hours = ex.scoped.groupBy("CLAVE").agg(F.max_by("HBS_RESTANTES", "issue_pos").alias("h"))
+    return _blocker_pairs(ex).join(hours, "CLAVE").groupBy("CLAVE_BLOQUEO").agg(
         F.count(F.lit(1)).alias("blocked_issues"),
         F.coalesce(F.sum(F.coalesce(F.col("h"), F.lit(0.0))), F.lit(0.0)).alias("blocked_hours"),
         F.max("DIAS").alias("DIAS"),
@@ -459,6 +464,17 @@ def drop_empty_columns(ex: Export) -> DataFrame:
     )
 
 
+def field_catalog_check(ex: Export) -> DataFrame:
+    """Per report column: whether the catalog still feeds it from the expected field, and how many rows have a value."""
+    rows = [
+        (column, name, expected, ids, "missing" if not ids else "ok" if expected in ids else "moved")
+        for column, name, expected, ids in ingest.field_sources(ex.field_catalog)
+    ]
+    schema = "column_name string, display_name string, expected_id string, catalog_ids array<string>, state string"
+    filled = drop_empty_columns(ex).select("column_name", F.col("non_null").alias("filled"))
+    return ex.spark.createDataFrame(rows, schema).join(filled, "column_name")
+
+
 # -- workload ----------------------------------------------------------------------
 
 def monthly_totals(ex: Export) -> DataFrame:

@@ -30,13 +30,13 @@ def blocked_keys(ex: Export) -> DataFrame:
 def blocked_last_comments(ex: Export) -> DataFrame:
     """Last listed comment (greatest position) of every blocked in-scope issue."""
     keys = blocked_keys(ex)
-    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments), keys)
+    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments_near(keys)), keys)
     return keys.join(last, "CLAVE", "left")
 
 
 def issue_register_ordered(ex: Export) -> DataFrame:
     keys = blocked_keys(ex)
-    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments), keys)
+    last = comments_ops.comments_of(comments_ops.last_listed(ex.comments_near(keys)), keys)
     rel = links.relations_text(ex.edges)
     reg = ex.scoped.join(last, "CLAVE", "left").join(rel, "CLAVE", "left")
     blocked = F.col("ESTADO_AGRUPADO") == "BLOQUEADA"
@@ -128,8 +128,9 @@ def blocker_comments(ex: Export, with_id: bool = False) -> DataFrame:
 
 
 def blocker_comments_ordered(ex: Export, with_id: bool = False) -> DataFrame:
+    keys = blocker_keys(ex)
     recent = comments_ops.since(
-        comments_ops.comments_of(ex.comments, blocker_keys(ex), "CLAVE_BLOQUEO"),
+        comments_ops.comments_of(ex.comments_near(keys, "CLAVE_BLOQUEO"), keys, "CLAVE_BLOQUEO"),
         ex.cfg.as_of, ex.cfg.lookback_days,
     )
     cols = [

@@ -1,6 +1,6 @@
 """One export snapshot and the shared tables derived from it.
 
-``Export`` reads the four exported tables with their declared schemas and builds,
+``Export`` reads the five exported tables with their declared schemas and builds,
 lazily, the tables every report shares: the listings, the typed issue table (all
 projects and in scope), link edges and the comment log. ``stage()`` writes the
 typed issues and comments once to the shared checkpoint folder and reads them
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faena import config, schemas, session
 from faena.operators import comments as comments_ops
-from faena.operators import ingest, links
+from faena.operators import history, ingest, links
 from faena.sources import export
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,10 @@ class Export:
     def raw_comments(self) -> DataFrame:
         return export.issue_comments(self.spark, self.root)
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        return export.issue_changes(self.spark, self.root)
+
     # -- shared derived tables ---------------------------------------------------
     @cached_property
     def listings(self) -> DataFrame:
@@ -110,6 +114,13 @@ class Export:
     def blocking(self) -> DataFrame:
         return links.blocking_edges(self.edges)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """The periods of every issue in the change log, written once for all that read them."""
+        path = session.scratch_path(self.spark, "issue_history")
+        history.issue_history(self.changes, self.cfg).write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @property
     def comments(self) -> DataFrame:
         """Typed comment log, each comment once."""
@@ -117,6 +128,12 @@ class Export:
             return self._staged["comments"]
         return self._comments_unstaged
 
+    def comments_near(self, keys: DataFrame, key_col: str = "CLAVE") -> DataFrame:
+        """At least the comments on the issues among ``keys``; cheaper than ``comments`` when these are few."""
+        if "comments" in self._staged:
+            return self._staged["comments"]
+        return comments_ops.read_comments_near(self.raw_comments, keys, key_col)
+
     @cached_property
     def _comments_unstaged(self) -> DataFrame:
         return comments_ops.read_comments(self.raw_comments, self.comment_dates)

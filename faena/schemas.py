@@ -51,6 +51,17 @@ ISSUE_COMMENTS = T.StructType([
     T.StructField("exported_at", T.TimestampType()),
 ])
 
+ISSUE_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("issue_key", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("from_id", T.StringType()),
+    T.StructField("from_text", T.StringType()),
+    T.StructField("to_id", T.StringType()),
+    T.StructField("to_text", T.StringType()),
+])
+
 # Shape of one element of the ``issuelinks`` field.
 ISSUE_LINKS = (
     "array<struct<id: string, type: struct<id: string, name: string, inward: string, "

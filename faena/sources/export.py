@@ -1,4 +1,4 @@
-"""Reads of the four exported tables, each with its declared schema.
+"""Reads of the five exported tables, each with its declared schema.
 
 A file whose columns do not fit the declared types is rejected by the Parquet
 reader instead of being coerced, so a changed export fails loudly.
@@ -34,3 +34,7 @@ def issue_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_comments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "issue_comments", schemas.ISSUE_COMMENTS)
+
+
+def issue_changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "issue_changes", schemas.ISSUE_CHANGES)

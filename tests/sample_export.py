@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from faena import schemas
+from faena import config, schemas
 
 AS_OF = datetime(2024, 3, 10, 12, 0, 0)
 CATEGORY = "PROYECTOS AREA IMPLANTACIONES"
@@ -91,8 +91,9 @@ def write_export(spark, folder: str) -> str:
         ("4", "OLD", "Antiguo", ("11", "Proyectos Area Implantaciones", None), False),
     ]
     spark.createDataFrame(projects, schemas.PROJECTS).write.parquet(f"{folder}/projects.parquet")
-    catalog = [("summary", "Summary", False, "string"), ("customfield_12303", "Fecha Fin", True, "date"),
-               ("customfield_99", "Fecha Fin", True, "date"), ("status", "Status", False, "status")]
+    ids = {"CLAVE": "key", **dict(config.FIELD_COLUMNS)}
+    catalog = [(ids[c], name, ids[c].startswith("customfield_"), "any") for c, name in config.COLUMN_DISPLAY_NAMES.items()]
+    catalog.append(("customfield_99", "Fecha Fin", True, "date"))
     spark.createDataFrame(catalog, schemas.FIELD_CATALOG).write.parquet(f"{folder}/field_catalog.parquet")
     issues = [(str(i), r[0], fields_of(r)) for i, r in enumerate(ISSUES)]
     pages = [

@@ -1,10 +1,14 @@
 """Scalar functions on small rows built here, odd values included."""
 
-from datetime import datetime
+import math
+import random
+import struct
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from faena.functions import json_values, scalars
+from faena.functions.render import render_cells
 
 
 def one(spark, expr, value, schema="s string"):
@@ -84,3 +88,20 @@ def test_normalise_value(spark):
         json_values.normalise_value(json_values.value_at(F.try_parse_json("j"), "zz")).alias("r")
     ).first().r
     assert absent is None
+
+
+def test_cells_of_doubles_and_durations(spark):
+    """A double's cell has the fewest digits that read back to it, without an exponent."""
+    draw = random.Random(1)
+    values = [0.0, -0.0, 1.0, -2.5, 1e7, 1.5e-7, 2e-3, 1e23, 2e23, 123456789012.5, 5e-324, 1.7976931348623157e308, 0.1 + 0.2, 100.0]
+    values += [struct.unpack("d", draw.randbytes(8))[0] for _ in range(500)] + [draw.randrange(10**6) / 3600 for _ in range(500)]
+    values = [v for v in values if math.isfinite(v)]
+    cells = render_cells(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")).collect()
+    found = {int(row.i): row.v for row in cells}
+    for i, value in enumerate(values):
+        assert float(found[i]) == value and "E" not in found[i].upper()
+        assert len(found[i].replace(".", "").replace("-", "").strip("0")) <= len(repr(value).split("e")[0].replace(".", "").replace("-", "").strip("0"))
+    day = timedelta(days=1)
+    lengths = [timedelta(seconds=7), 12 * day + timedelta(hours=3, minutes=4, seconds=5, milliseconds=678), -timedelta(hours=1), None]
+    rows = render_cells(spark.createDataFrame([(x,) for x in lengths], "d interval day to second")).collect()
+    assert sorted(row.d for row in rows) == ["", "-1 days +23:00:00", "0 days 00:00:07", "12 days 03:04:05.678000"]

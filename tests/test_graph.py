@@ -1,8 +1,11 @@
 """Graph walks against brute force on small graphs built here, cycles included."""
 
+import datetime
 import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from faena.plans import graph as graph_plans
 from faena.operators import graph
 
@@ -83,3 +86,34 @@ def test_issue_that_depends_only_on_itself_has_a_row(spark, monkeypatch):
     monkeypatch.setattr(graph_plans, "dependency_edges", lambda ex: edges)
     found = {r.CLAVE: (r.reachable, r.max_depth, r.on_cycle) for r in graph_plans.dependency_reach(None).collect()}
     assert found == {"A-1": (0, None, True), "B-1": (1, 1, False)}
+
+
+def test_schedule_equals_plain_search_on_graphs_with_cycles(spark):
+    """A node has no end if it is on a cycle or depends on one; else it follows its latest dependency."""
+    draw, day = random.Random(5), datetime.date(2024, 1, 1)
+    today = day + datetime.timedelta(days=40)
+    nodes = {f"n{i:02d}": (day + datetime.timedelta(days=draw.randrange(60)), draw.randrange(9)) for i in range(60)}
+    names = sorted(nodes)
+    edges = {(a, b) for a, b in (draw.sample(names, 2) for _ in range(70)) if a < b or draw.random() < 0.1} | {("n03", "n03")}
+    ends = {}
+
+    def end(node, path=()):
+        if node in path:
+            return None
+        if node not in ends:
+            found = [(end(b, (*path, node)), b) for a, b in edges if a == node]
+            if any(at is None for at, _ in found):
+                return None
+            start, days = nodes[node]
+            latest = min(found, key=lambda x: (-x[0][0].toordinal(), x[1]), default=None)
+            late = latest is not None and latest[0][0] >= start
+            begin = latest[0][0] + datetime.timedelta(days=1) if late else start
+            ends[node] = (max(today, begin + datetime.timedelta(days=days)), latest[1] if late else None)
+        return ends[node]
+
+    expected = {node: end(node) for node in names if end(node)}
+    assert 0 < len(expected) < len(names)
+    table = spark.createDataFrame([(k, *v) for k, v in nodes.items()], "node string, start date, days int")
+    links = spark.createDataFrame(sorted(edges), "src string, dst string")
+    found = graph.schedule(table, links, F.lit(today))
+    assert {r.node: (r.end, r.waits_for) for r in found.collect()} == expected

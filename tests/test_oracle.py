@@ -10,7 +10,7 @@ import pytest
 from faena import jobs
 from faena.oracles import oracle_queries
 
-TABLES = ("projects", "field_catalog", "issue_pages", "issue_comments")
+TABLES = ("projects", "field_catalog", "issue_pages", "issue_comments", "issue_changes")
 JOB_NAMES = {"render_cells": "render_cells_of_workload"}
 
 

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from faena import jobs, session
+from faena import jobs, schemas, session
 from faena.functions.render import render_cells
 from faena.plans import current, daily, reports
 from faena.plans.snapshot import Export
@@ -101,6 +101,53 @@ def test_single_report_is_published_and_reading_leaves_it(spark, export_root, sc
     assert jobs.read_report(spark, export_root, out_root=scratch, name="NONE").columns == []
 
 
+def test_reports_lie_under_their_names_and_the_last_write_counts(spark, export_root, scratch):
+    jobs.write_report(spark, export_root, scratch, as_of=AS_OF)
+    assert spark.read.option("header", True).csv(f"{scratch}/FASES").columns[:3] == ["ID", "SOLUCION", "CENTRO"]
+    assert os.listdir(f"{scratch}/_editions") == [] and not [f for f in os.listdir(f"{scratch}/_released") if not f.startswith(".")]
+    sheets.write_sheet(spark.createDataFrame([("new",)], "cell string"), scratch, "FASES")
+    assert sheets.read_sheet(spark, scratch, "FASES").collect() == [("new",)]
+
+
+@pytest.mark.parametrize("stop_at", range(5, 10, 2))
+def test_readers_see_all_new_reports_once_released(spark, export_root, scratch, monkeypatch, stop_at):
+    for name in NAMES:
+        sheets.write_sheet(spark.createDataFrame([("old",)], "cell string"), scratch, name)
+    write, calls = daily.publish_sorted, []
+
+    def interrupted(*args):
+        if len(calls) == stop_at:
+            raise RuntimeError("lost")
+        calls.append(args)
+        write(*args)
+
+    monkeypatch.setattr(daily, "publish_sorted", interrupted)
+    monkeypatch.setattr(daily, "_report_plans", lambda ex: [(n, ex.scope.select("key"), ["key"]) for n in NAMES])
+    with pytest.raises(RuntimeError):
+        daily.daily_reports(Export(spark, export_root), scratch)
+    assert set(map(str, _read_all(spark, scratch).values())) == {"[('ALFA',), ('BETA',)]"}
+
+
+def test_a_moved_field_stops_the_daily_run(spark, scratch, caplog):
+    """The deadline may be missing; the start may not be fed by another field."""
+    root = write_export(spark, f"{scratch}/export")
+    catalog = spark.read.parquet(f"{root}/field_catalog.parquet").collect()
+
+    def replace(old, new):
+        rows = [(new if r.id == old else r.id, *r[1:]) for r in catalog]
+        spark.createDataFrame(rows, schemas.FIELD_CATALOG).write.mode("overwrite").parquet(f"{root}/field_catalog.parquet")
+
+    replace("customfield_12742", "customfield_1")
+    jobs.daily_reports(spark, root, f"{scratch}/out", as_of=AS_OF)
+    assert "LIMITE" in caplog.text
+    replace("customfield_12302", "customfield_2")
+    with pytest.raises(daily.CatalogError, match="INICIO"):
+        jobs.daily_reports(spark, root, f"{scratch}/none", as_of=AS_OF)
+    assert not os.path.exists(f"{scratch}/none")
+    states = {r.column_name: (r.state, r.catalog_ids) for r in jobs.field_catalog_check(spark, root).collect()}
+    assert states["INICIO"] == ("moved", ["customfield_2"]) and states["FIN"] == ("ok", ["customfield_12303", "customfield_99"])
+
+
 def test_replaced_export_is_read_anew(spark, scratch):
     root = write_export(spark, f"{scratch}/export")
     assert jobs.issue_register(spark, root, as_of=AS_OF).count() == 9
