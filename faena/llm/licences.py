@@ -8,6 +8,7 @@ the chain covers.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import cache
@@ -40,6 +41,43 @@ NOTICES = {
     "bsd-3-clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission.",
+    ],
+    "bsd-2-clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "mpl-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at",
+    ],
+    "gpl-2.0": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "lgpl-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "lgpl-3.0": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
     ],
     "gpl-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -48,6 +86,9 @@ NOTICES = {
         "option) any later version.",
     ],
     "cc-by-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 License."],
+    "cc0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0."],
     "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0."],
 }
@@ -136,7 +177,12 @@ class Scanner:
         states = self.automaton.states
         self.phrases_at: list[set[int]] = [set() for _ in states]
         for at in sorted(range(1, len(states)), key=lambda at: states[at].length):
-            own = {number for number, end in states[at].ends if number < len(self.phrases) and end == self.sizes[number]}
+            # A state may also hold the end of a phrase alone, which is no phrase.
+            own = {
+                number
+                for number, end in states[at].ends
+                if number < len(self.phrases) and end == self.sizes[number] <= states[at].length
+            }
             self.phrases_at[at] = own | self.phrases_at[states[at].link]
         pairs = {(a, b) for tokens in sequences for a, b in zip(tokens, tokens[1:])}
         self.pairs = np.zeros((len(self.vocabulary) + 1,) * 2, bool)
@@ -168,23 +214,34 @@ class Scanner:
         return phrases, runs
 
     def chain(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Spans (licence, start, end, share of the notice that is covered) of runs that follow each other."""
+        """Spans (licence, start, end, share of the notice that is covered) of runs that follow each other.
+
+        Of overlapping notices the one with most words in the text counts, and of equal ones the better covered.
+        """
         by_notice, spans = defaultdict(list), []
         for start, end, notice, notice_end in runs:
             by_notice[notice].append((start, end, notice_end))
         for notice, own in by_notice.items():
             chains: list[list[int]] = []  # start, end, end in the notice, words covered
+            open_chains: list[list[int]] = []
             for start, end, notice_end in sorted(own):
-                for chain in reversed(chains[-8:]):
+                open_chains = [chain for chain in open_chains if start - chain[1] <= MOST_GAP]
+                for chain in reversed(open_chains):
                     new = min(end - start, notice_end - chain[2])
-                    if start - chain[1] <= MOST_GAP and new > 0 and end > chain[1] and notice_end - new - chain[2] <= MOST_GAP:
+                    if new > 0 and end > chain[1] and notice_end - new - chain[2] <= MOST_GAP:
                         chain[1], chain[2], chain[3] = end, notice_end, chain[3] + new
                         break
                 else:
                     chains.append([start, end, notice_end, end - start])
+                    open_chains.append(chains[-1])
             size, licence = self.sizes[notice], self.notices[notice - len(self.phrases)][0]
-            spans += [(licence, a, b, n / size) for a, b, _, n in chains if n >= LEAST_COVERED * size]
-        return sorted(spans)
+            spans += [(n, n / size, licence, a, b) for a, b, _, n in chains if n >= LEAST_COVERED * size]
+        kept: list[tuple[int, int, str, float]] = []  # in order, without overlaps
+        for _, share, licence, a, b in sorted(spans, key=lambda span: (-span[0], -span[1], span[2:])):
+            at = bisect(kept, (a, b))
+            if (at == 0 or kept[at - 1][1] <= a) and (at == len(kept) or b <= kept[at][0]):
+                kept.insert(at, (a, b, licence, share))
+        return [(licence, a, b, share) for a, b, licence, share in kept]
 
 
 @cache

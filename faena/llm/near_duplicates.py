@@ -36,8 +36,8 @@ BATCH = 32
 MISS = 1e-4
 #: Members of a bucket that are compared with each other at once.
 BLOCK = 500
-#: Lists of up to so many nodes or pairs are sent to the executors whole (8 or 16 MB); longer ones are joined by shuffle.
-FEW = 1_000_000
+#: The filter that finds most nodes that share no bucket has 2 to this power bits, whatever the number of nodes.
+FILTER_BITS = 24
 
 _FACTORS = np.random.default_rng(7).integers(1 << 20, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -155,8 +155,17 @@ def _linked(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return (common > 0) & (100 * common >= PERCENT * (len(own) + sizes - common))
 
 
-def _sent_if_few(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= FEW else rows
+def _likely(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All nodes that are wanted, and few others, without a shuffle of the nodes.
+
+    Each wanted node sets one bit of a filter of fixed size, which is sent to the executors in words of 64 bits. Others
+    pass by chance, and the more nodes are wanted, the more do.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(1 << FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(node), {1 << FILTER_BITS}) % 64 AS INT))")
+    words = wanted.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = nodes.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return found.select(*nodes.columns)
 
 
 def _similar_size(a, b):
@@ -182,7 +191,7 @@ def _hub_links(nodes: DataFrame, shared: DataFrame) -> DataFrame:
 
     own = nodes.select(F.col("node").alias("a"), "n_shingles", "sketch", "shingles")
     hub = nodes.select(F.col("node").alias("b"), *[F.col(n).alias(f"hub_{n}") for n in ("n_shingles", "sketch", "shingles")])
-    pairs = own.join(_sent_if_few(pairs), "a").join(hub, "b").where(_similar_size(F.col("n_shingles"), F.col("hub_n_shingles")))
+    pairs = own.join(pairs.hint("merge"), "a").join(hub, "b").where(_similar_size(F.col("n_shingles"), F.col("hub_n_shingles")))
     return pairs.select("a", "b", "sketch", "hub_sketch", "shingles", "hub_shingles").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -263,8 +272,7 @@ def _grouped(documents: DataFrame, size: int) -> DataFrame:
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(buckets.join(sizes, "bucket"), "buckets")
     nodes = signed.select("node", "n_shingles", "sketch", "bands", "shingles")
-    wanted = _sent_if_few(shared.select("node").distinct())
-    nodes = stored(nodes.join(wanted, "node", "left_semi"), "candidates")
+    nodes = stored(_likely(nodes, shared), "candidates")
 
     def groups(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("a", "b")).alias("v"))

@@ -82,7 +82,7 @@ def test_repeated_text_in_buckets_too_large_for_a_task(documents, monkeypatch):
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(documents, rows, size, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)  # so that even these few rows are dealt to several blocks
-    monkeypatch.setattr(near_duplicates, "FEW", 0 if size == 2 else 1000)  # with and without sending lists whole
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 6 if size == 2 else 24)  # a filter that nearly all nodes pass, and one that few do
     sets = []
     for _, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
