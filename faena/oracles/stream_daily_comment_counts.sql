@@ -1,4 +1,4 @@
--- Final state of the streamed daily counts: distinct comments per project and creation day.
-SELECT split_part(issue_key, '-', 1) AS SOLUCION, CAST(d AS DATE) AS day, count(DISTINCT comment_id) AS comments
-FROM (SELECT issue_key, comment_id, CASE WHEN regexp_full_match(created, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?') THEN coalesce(timezone('UTC', try_strptime(created, '%Y-%m-%dT%H:%M:%S.%g%z')), timezone('UTC', try_strptime(created, '%Y-%m-%dT%H:%M:%S%z')), try_strptime(created, '%Y-%m-%dT%H:%M:%S.%g'), try_strptime(created, '%Y-%m-%dT%H:%M:%S'), try_strptime(created, '%Y-%m-%dT%H:%M'), try_strptime(created, '%Y-%m-%d')) END AS d FROM issue_comments)
-WHERE d IS NOT NULL GROUP BY ALL
+-- Final state of the streamed daily counts: every comment once, in its latest version, by project and creation day.
+WITH {export_tables}
+SELECT split_part(CLAVE, '-', 1) AS SOLUCION, CAST(created AS DATE) AS day, count(*) AS comments
+FROM comments WHERE created IS NOT NULL GROUP BY ALL

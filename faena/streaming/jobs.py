@@ -159,31 +159,44 @@ def stream_last_comment(spark: SparkSession, arrivals_folder: str, checkpoint: s
 
 # -- comments per project and day ---------------------------------------------------
 
-DAILY_COUNT_SCHEMA = "SOLUCION string, day date, comments bigint"
+COMMENT_DAY_SCHEMA = "comment_id bigint, SOLUCION string, day date"
+DAILY_STEP_SCHEMA = "SOLUCION string, day date, step bigint, batch_id bigint"
 
 
-def daily_comment_count_updates(arrivals: DataFrame) -> DataFrame:
-    """Distinct comments per project and creation day, counted as they arrive.
+def daily_comment_batch(spark: SparkSession, days_sink: str, steps_sink: str):
+    """``foreachBatch`` handler that counts comments per project and day as their newest versions change.
 
-    A comment is counted once per (project, day): the streaming deduplication
-    keeps the (comment_id, project, day) triples already seen in the state
-    store, so repeated and edited copies never count twice, however late.
+    A changed comment adds one to the group of its new version and takes one from that of its previous version, so it
+    counts once however often and wherever it is exported. Each batch writes its steps, which replace those of an
+    earlier attempt at the same batch; a count is the sum of its steps.
     """
-    rows = arrivals.select(
-        "comment_id",
-        scalars.project_of(F.col("issue_key")).alias("SOLUCION"),
-        F.to_date(scalars.parse_utc(F.col("created"))).alias("day"),
-    ).filter(F.col("day").isNotNull())
-    first = rows.dropDuplicates(["comment_id", "SOLUCION", "day"])
-    return first.groupBy("SOLUCION", "day").agg(F.count(F.lit(1)).alias("comments"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        now = batch.select(
+            "comment_id", scalars.project_of(F.col("CLAVE")).alias("SOLUCION"), F.to_date("created").alias("day")
+        ).persist()
+        changelog.batch_writer(days_sink)(now, batch_id)
+        before = changelog.current(spark, days_sink, ["comment_id"], COMMENT_DAY_SCHEMA, before_batch=batch_id)
+        left = before.join(now.select("comment_id"), "comment_id", "left_semi")
+        steps = now.withColumn("step", F.lit(1)).unionByName(left.withColumn("step", F.lit(-1)))
+        steps = steps.filter(F.col("day").isNotNull()).groupBy("SOLUCION", "day").agg(F.sum("step").alias("step"))
+        changelog.batch_writer(steps_sink)(steps.filter(F.col("step") != 0), batch_id)
+        now.unpersist()
+
+    return handle
 
 
 def stream_daily_comment_counts(spark: SparkSession, arrivals_folder: str, checkpoint: str, sink: str) -> DataFrame:
+    """Comments per project and creation day, each comment once in its newest version, kept current from the stream."""
     session.prepare(spark)
+    days, steps = f"{sink}/days", f"{sink}/steps"
     changelog.run_available(
-        daily_comment_count_updates(comment_arrivals(spark, arrivals_folder)), checkpoint, sink
+        comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
+        each_batch=daily_comment_batch(spark, days, steps),
     )
-    return changelog.current(spark, sink, ["SOLUCION", "day"], DAILY_COUNT_SCHEMA)
+    if not changelog.exists(spark, steps):
+        return spark.createDataFrame([], "SOLUCION string, day date, comments bigint")
+    counts = spark.read.schema(DAILY_STEP_SCHEMA).parquet(steps).groupBy("SOLUCION", "day")
+    return counts.agg(F.sum("step").alias("comments")).filter(F.col("comments") > 0)
 
 
 # -- recent comments on the blockers ------------------------------------------------

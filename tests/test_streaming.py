@@ -4,7 +4,7 @@ The comment rows are made up for the test: repeated exports, an edited copy, a
 late row, a comment id reused on another issue, and unreadable dates.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -61,17 +61,16 @@ def test_last_comment_with_restart(spark, scratch):
 
 
 def test_daily_counts_with_restart(spark, scratch):
+    """Comment 6 moves to another project after the restart, and is counted there only."""
     arrivals, cp, sink = f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink"
-    write_arrivals(spark, arrivals, [ROWS[:5]])
-    stream_jobs.stream_daily_comment_counts(spark, arrivals, cp, sink)
-    write_arrivals(spark, f"{scratch}/in2", [ROWS[5:]])
-    rows = spark.read.parquet(f"{scratch}/in2/slice=0000")
-    rows.write.parquet(f"{arrivals}/slice=0001")
-    got = {(r.SOLUCION, r.day): r.comments
-           for r in stream_jobs.stream_daily_comment_counts(spark, arrivals, cp, sink).collect()}
+    write_arrivals(spark, arrivals, [ROWS[:5], ROWS[5:8]])
+    before = stream_jobs.stream_daily_comment_counts(spark, arrivals, cp, sink).collect()
+    assert ("C", date(2025, 7, 5), 1) in before
+    write_arrivals(spark, f"{scratch}/in2", [ROWS[8:]])
+    spark.read.parquet(f"{scratch}/in2/slice=0000").write.parquet(f"{arrivals}/slice=0002")
+    got = stream_jobs.stream_daily_comment_counts(spark, arrivals, cp, sink).collect()
     raw, _ = batch_last(spark)
-    exp_df = raw.select(
-        "comment_id", scalars.project_of(F.col("issue_key")).alias("p"),
-        F.to_date(scalars.parse_utc(F.col("created"))).alias("d"),
-    ).filter("d is not null").groupBy("p", "d").agg(F.count_distinct("comment_id").alias("n"))
-    assert got == {(r.p, r.d): r.n for r in exp_df.collect()}
+    log = comments_ops.read_comments(raw).filter("created is not null")
+    expected = log.groupBy(scalars.project_of(F.col("CLAVE")), F.to_date("created")).count().collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert ("C", date(2025, 7, 5)) not in {row[:2] for row in got}
