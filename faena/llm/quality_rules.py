@@ -221,11 +221,15 @@ def base_failed(statistics: Column) -> Column:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that neither the fixed limits nor the learned rules reject, with all their columns."""
+    """The documents that neither the fixed limits nor the learned rules reject, with all their columns.
+
+    A null or empty text has too few words, so its document goes. Repeated rows are judged alike. Without labels of
+    both kinds only the fixed limits count; an empty table stays empty.
+    """
     rules = learn_rules(documents, labels)
-    statistics = F.col("statistics")
+    statistics, own = F.col("statistics"), "__own_statistics"  # a document may have a column of that name itself
     return (
-        with_statistics(documents)
+        with_statistics(documents.withColumnRenamed("statistics", own))
         .where(~base_failed(statistics) & rules.keeps(statistics))
-        .select(*documents.columns)
+        .select(*[F.col(own).alias(name) if name.lower() == "statistics" else name for name in documents.columns])
     )

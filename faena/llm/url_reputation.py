@@ -100,16 +100,17 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_bad: float = MOST_B
 
     Where no rule fits, a host is blocked if the lower bound of its share of bad pages is above `most_bad`.
     Columns of `pages` by those four names are replaced; a null url, or one without `://`, has an empty host and path.
-    Every row is judged by itself, so repeated rows each stay.
+    Of equally long rules that fit, the last in alphabetical order wins. Every row is judged by itself, so repeated rows
+    each stay.
     """
-    blocked = host_reputation(pages).where(F.col("low") > most_bad).select("host", F.lit("block").alias("reputation"))
+    blocked = host_reputation(pages).where(F.col("low") > most_bad).select("host", F.lit("block").alias("__reputation"))
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    rest = pages.drop("host", "path", "rule", "verdict", "reputation").withColumns({"host": host, "path": path})
+    rest = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     return (
         rest.join(blocked, "host", "left")
-        .withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.col("reputation"), F.lit("allow"))})
-        .drop("reputation")
+        .withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.col("__reputation"), F.lit("allow"))})
+        .drop("__reputation")
     )
 
 
