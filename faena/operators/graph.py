@@ -9,6 +9,8 @@ only the last step.
   (start, node, depth) is joined to the edges on ``node`` and anti-joined with
   what each start has already reached, so each pair is found once, at its least
   depth, and cycles end the walk.
+* ``reach_counts`` walks the same way for all nodes at once, with what each node
+  has reached packed into 64-bit words, where only the number of nodes is asked.
 * ``schedule`` lets every node start after all that it depends on, level by level.
 * ``components`` labels every vertex with the least key of its connected
   component by alternating large-star and small-star rounds, which contract
@@ -73,6 +75,55 @@ def reach(edges: DataFrame, starts: DataFrame):
     return pairs, cyc.distinct()
 
 
+def _numbered(edges: DataFrame) -> DataFrame:
+    """Every target with the 64-bit ``word`` and the ``own`` bit in it that stand for it.
+
+    Targets are numbered in the order of their keys, so that those of one project, which are mostly reached together,
+    share words. The numbers have gaps between partitions, which costs nothing.
+    """
+    targets = edges.select(F.col("dst").alias("target")).distinct().sort("target")
+    number = F.monotonically_increasing_id()
+    return cut(targets.select("target", number.alias("number"))).select(
+        "target", F.shiftright("number", 6).alias("word"), F.expr("shiftleft(1L, CAST(number & 63 AS INT))").alias("own")
+    )
+
+
+def reach_counts(edges: DataFrame) -> DataFrame:
+    """For every ``src``: how many other nodes it reaches, how far the farthest is, and whether it reaches itself.
+
+    ``edges`` has distinct pairs (src, dst). Returns ``node``, ``reachable``, ``max_depth`` (the greatest of the least
+    numbers of edges, null if only the node itself is reached) and ``on_cycle``.
+
+    In round d, a node takes over what its direct targets first reached in round d - 1 and keeps what is new to it. Up to
+    64 targets are one row (node, word, bits) and rows are combined by ``bit_or`` before they are shuffled, so pairs of
+    nodes are never written one by one.
+    """
+    e = cut(edges.select("src", "dst"))
+    numbers = _numbered(e)
+    fresh = cut(e.join(numbers, F.col("dst") == F.col("target")).groupBy(F.col("src").alias("node"), "word").agg(
+        F.bit_or("own").alias("bits")
+    ).withColumn("depth", F.lit(1)))
+    reached = fresh
+    none = F.lit(0).cast("bigint")
+    while not fresh.isEmpty():
+        depth = fresh.select("depth").first()[0] + 1
+        step = e.join(fresh.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "word", F.col("bits").alias("new"), none.alias("old")
+        )
+        known = reached.select("node", "word", none.alias("new"), F.col("bits").alias("old"))
+        bits = F.bit_or("new").bitwiseAND(F.bitwise_not(F.bit_or("old")))
+        fresh = cut(step.unionByName(known).groupBy("node", "word").agg(bits.alias("bits")).filter("bits != 0")
+                    .withColumn("depth", F.lit(depth)))
+        reached = reached.unionByName(fresh)
+    own = numbers.select(F.col("target").alias("node"), "word", "own")
+    others = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("own", none))))
+    return reached.join(own, ["node", "word"], "left").withColumn("others", others).groupBy("node").agg(
+        F.sum("others").alias("reachable"),
+        F.max(F.when(F.col("others") > 0, F.col("depth"))).alias("max_depth"),
+        F.coalesce(F.bool_or(F.col("bits").bitwiseAND(F.col("own")) != 0), F.lit(False)).alias("on_cycle"),
+    )
+
+
 def schedule(nodes: DataFrame, edges: DataFrame, today) -> DataFrame:
     """Earliest end of every node once it waits for the nodes that it depends on.
 
@@ -121,22 +172,29 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """The pairs (u, v) with ``m``, the least ``v`` of their ``u``.
+
+    The neighbours of a vertex lie in up to 64 parts by their hash, and its least neighbour is sent to the parts that
+    exist (a bit each in ``parts``). So no task gets all neighbours of a hub, and a vertex with few gets few copies.
+    """
+    parted = pairs.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(64)).cast("int"))
+    low = parted.groupBy("u").agg(F.min("v").alias("m"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+    existing = F.expr("explode(filter(sequence(0, 63), p -> getbit(parts, p) = 1))")
+    return parted.join(low.select("u", "m", existing.alias("part")), ["u", "part"]).drop("part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a vertex to the least vertex of its neighbourhood."""
-    both = _both_ways(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.filter(F.col("v") > F.col("u")).join(low, "u").select(
-        F.col("v").alias("a"), F.col("m").alias("b")
+    return _with_least(_both_ways(edges)).filter(F.col("v") > F.col("u")).select(
+        F.col("v").alias("a"), F.least("m", "u").alias("b")
     ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the least of them."""
-    lower = _both_ways(edges).filter(F.col("v") < F.col("u"))
-    low = lower.groupBy("u").agg(F.min("v").alias("m"))
-    linked = lower.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    )
+    lower = _with_least(_both_ways(edges).filter(F.col("v") < F.col("u")))
+    linked = lower.select(F.explode(F.array("u", "v")).alias("a"), F.col("m").alias("b"))
     return linked.filter(F.col("a") != F.col("b")).distinct()
 
 

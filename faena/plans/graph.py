@@ -55,17 +55,8 @@ def dependency_reach(ex: Export) -> DataFrame:
 
     An issue that depends on nothing but itself waits on none, at no depth.
     """
-    edges = dependency_edges(ex)
-    starts = edges.select(F.col("src").alias("start")).distinct()
-    pairs, cycles = graph_ops.reach(edges, starts)
-    per = pairs.groupBy("start").agg(
-        F.count(F.lit(1)).alias("reachable"), F.max("depth").cast("int").alias("max_depth")
-    )
-    known = starts.join(per, "start", "left").join(cycles.withColumn("on_cycle", F.lit(True)), "start", "left")
-    return known.select(
-        F.col("start").alias("CLAVE"), F.coalesce("reachable", F.lit(0)).alias("reachable"), "max_depth",
-        F.coalesce(F.col("on_cycle"), F.lit(False)).alias("on_cycle"),
-    )
+    found = graph_ops.reach_counts(dependency_edges(ex))
+    return found.select(F.col("node").alias("CLAVE"), "reachable", "max_depth", "on_cycle")
 
 
 def dependency_schedule(ex: Export) -> DataFrame:

@@ -90,7 +90,7 @@ def pipeline() -> Pipeline:
 
 @dataclass
 class RiskModel:
-    model: PipelineModel
+    model: PipelineModel | None
     holdout_auc: float | None
     holdout_rows: int
 
@@ -100,12 +100,18 @@ def fit(ex: Export, model_path: str | None = None) -> tuple[RiskModel, DataFrame
 
     The fitted pipeline is saved (by default below the shared checkpoint folder)
     and loaded back: scoring jobs use the saved model, and the loaded copy
-    carries no training summary tied to the fitting session.
+    carries no training summary tied to the fitting session. An export without
+    tasks to learn from gives no model.
     """
-    features = task_features(ex).persist()
-    fitted = pipeline().fit(features.filter(~F.col("held_out")))
+    path = session.scratch_path(ex.spark, "task_features")
+    task_features(ex).write.parquet(path)
+    features = ex.spark.read.parquet(path)
+    training = features.filter(~F.col("held_out"))
+    if training.isEmpty():
+        return RiskModel(None, None, 0), features
+    fitted = pipeline().fit(training)
     model_path = model_path or session.scratch_path(ex.spark, "blocked_risk_model")
-    fitted.write().overwrite().save(model_path)
+    fitted.save(model_path)
     model = PipelineModel.load(model_path)
     held = model.transform(features.filter(F.col("held_out")))
     n = held.count()
@@ -116,13 +122,14 @@ def fit(ex: Export, model_path: str | None = None) -> tuple[RiskModel, DataFrame
 
 
 def blocked_risk(ex: Export) -> DataFrame:
-    """Open in-scope tasks scored by their chance of becoming blocked, highest first within a project."""
+    """Open in-scope tasks scored by their chance of becoming blocked; the chance is null if no task could teach it."""
     risk, features = fit(ex)
     open_tasks = features.filter(F.col("ESTADO_AGRUPADO").isin("BACKLOG", "EN_CURSO"))
-    scored = risk.model.transform(open_tasks)
-    auc = F.lit(risk.holdout_auc).cast("double")
-    return scored.select(
+    chance = F.lit(None).cast("double")
+    if risk.model is not None:
+        open_tasks, chance = risk.model.transform(open_tasks), vector_to_array("probability")[1]
+    return open_tasks.select(
         "CLAVE", "SOLUCION", "ESTADO_AGRUPADO",
-        vector_to_array("probability")[1].alias("blocked_probability"),
-        auc.alias("holdout_auc"),
+        chance.alias("blocked_probability"),
+        F.lit(risk.holdout_auc).cast("double").alias("holdout_auc"),
     )

@@ -151,7 +151,7 @@ class Export:
         folder = folder or session.scratch_path(self.spark, "stage")
         for name, df in (("issues", self._issues_unstaged), ("comments", self._comments_unstaged)):
             path = f"{folder}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             self._staged[name] = self.spark.read.parquet(path)
         try:
             metrics = self.comment_dates.get

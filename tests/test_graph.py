@@ -69,6 +69,47 @@ def test_reach_matches_bfs(spark):
         assert {r.start for r in cycles.collect()} == exp_cycles
 
 
+def test_reach_counts_match_bfs(spark):
+    for seed in range(3):
+        _, edges = random_graph(seed, m=30 + 10 * seed)
+        sources = sorted({a for a, _ in edges})
+        pairs, cycles = brute_reach(edges, sources)
+        expected = {}
+        for source in sources:
+            depths = [depth for (start, _), depth in pairs.items() if start == source]
+            expected[source] = (len(depths), max(depths, default=None), source in cycles)
+        found = graph.reach_counts(spark.createDataFrame(edges, "src string, dst string"))
+        assert {r.node: (r.reachable, r.max_depth, r.on_cycle) for r in found.collect()} == expected
+
+
+def test_reach_counts_are_exact_where_targets_fill_many_words(spark):
+    """Ten layers of thirty nodes, each waiting on the whole next layer: 300 targets, 13,500 pairs."""
+    edges = [(f"L{i}-{a:02d}", f"L{i + 1}-{b:02d}") for i in range(10) for a in range(30) for b in range(30)]
+    found = graph.reach_counts(spark.createDataFrame(edges, "src string, dst string"))
+    got = {r.node: (r.reachable, r.max_depth, r.on_cycle) for r in found.collect()}
+    assert got == {f"L{i}-{a:02d}": (30 * (10 - i), 10 - i, False) for i in range(10) for a in range(30)}
+
+
+def test_reach_counts_of_no_edges(spark):
+    assert graph.reach_counts(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_neighbours_of_a_hub_are_spread_over_the_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    pairs = spark.range(1, 4001).selectExpr("'hub' AS u", "format_string('n%04d', id) AS v")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = graph._with_least(pairs)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(t["count"] for t in tasks) == 4000 and max(t["count"] for t in tasks) < 2500
+        assert [r.m for r in joined.select("m").distinct().collect()] == ["n0001"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_components_match_union_find(spark):
     for seed in range(3):
         keys, edges = random_graph(seed, n=30, m=18)

@@ -22,3 +22,10 @@ def test_scores_only_open_tasks(spark, data_dir):
     assert groups <= {"BACKLOG", "EN_CURSO"}
     bad = scored.filter((F.col("blocked_probability") < 0) | (F.col("blocked_probability") > 1)).count()
     assert bad == 0
+
+
+def test_export_without_issues_gives_no_rows(spark, data_dir):
+    ex = Export(spark, f"{data_dir}/sf0.001")
+    ex.pages = ex.pages.limit(0)
+    scored = risk.blocked_risk(ex)
+    assert scored.count() == 0 and "blocked_probability" in scored.columns
