@@ -5,6 +5,11 @@ that folder if the batch is replayed after a failure, so a restart from the
 checkpoint neither loses nor repeats rows. The current table is the newest row
 of each key across batches, read with a partial aggregate (no single task holds
 a key's history).
+
+Every so many batches, a writer that knows the keys also stores the current table
+as a snapshot under ``sink/_snapshots``. Readers take the newest complete one and
+the batches after it, so the cost of a late batch does not grow with the age of the
+stream. Batches that a snapshot covers are kept; they may be archived.
 """
 
 from __future__ import annotations
@@ -15,14 +20,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch idempotently under ``sink``."""
+SNAPSHOT_EVERY = 20
+
+
+def batch_writer(
+    sink: str, keys: Sequence[str] = (), schema: str = "", snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch idempotently under ``sink``.
+
+    With ``keys`` and the ``schema`` of the rows, every ``snapshot_every``-th batch is followed by a snapshot.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            # A replayed batch has the same rows, so a complete snapshot stays; half of one is replaced.
+            if batch_id not in _snapshots(spark, sink):
+                table = current(spark, sink, keys, schema, before_batch=batch_id + 1)
+                table.write.mode("overwrite").parquet(_snapshot_path(sink, batch_id))
 
     return write
 
 
+def _snapshot_path(sink: str, batch_id: int) -> str:
+    return f"{sink.rstrip('/')}/_snapshots/upto={batch_id}"
+
+
+def _snapshots(spark: SparkSession, sink: str) -> list[int]:
+    """The last batches of the complete snapshots."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{sink.rstrip('/')}/_snapshots/upto=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [int(status.getPath().getParent().getName().partition("=")[2]) for status in found or []]
+
+
 def run_available(
     updates: DataFrame,
     checkpoint: str,
@@ -63,6 +93,12 @@ def current(
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(sink)
     if before_batch is not None:
         rows = rows.filter(F.col("batch_id") < before_batch)
+    covered = [n for n in _snapshots(spark, sink) if before_batch is None or n < before_batch]
+    if covered:
+        snapshot = spark.read.schema(schema).parquet(_snapshot_path(sink, max(covered)))
+        rows = rows.filter(F.col("batch_id") > max(covered)).unionByName(
+            snapshot.withColumn("batch_id", F.lit(max(covered)).cast("bigint"))
+        )
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     out = rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -108,7 +108,7 @@ def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         changed = batch.select(*cols, F.lit(False).alias("deleted"))
-        changelog.batch_writer(versions_sink)(changed, batch_id)
+        changelog.batch_writer(versions_sink, ["comment_id"], VERSION_SCHEMA)(changed, batch_id)
         moved = batch.select(F.explode("seen").alias("CLAVE"), F.col("CLAVE").alias("_now")).filter(
             F.col("CLAVE") != F.col("_now")
         ).select("CLAVE").distinct()
@@ -140,7 +140,7 @@ def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
                 F.lit(True).alias("deleted"),
             )
             out = out.unionByName(redone).unionByName(gone)
-        changelog.batch_writer(last_sink)(out, batch_id)
+        changelog.batch_writer(last_sink, ["CLAVE"], LAST_COMMENT_SCHEMA)(out, batch_id)
         batch.unpersist()
 
     return handle
@@ -174,7 +174,7 @@ def daily_comment_batch(spark: SparkSession, days_sink: str, steps_sink: str):
         now = batch.select(
             "comment_id", scalars.project_of(F.col("CLAVE")).alias("SOLUCION"), F.to_date("created").alias("day")
         ).persist()
-        changelog.batch_writer(days_sink)(now, batch_id)
+        changelog.batch_writer(days_sink, ["comment_id"], COMMENT_DAY_SCHEMA)(now, batch_id)
         before = changelog.current(spark, days_sink, ["comment_id"], COMMENT_DAY_SCHEMA, before_batch=batch_id)
         left = before.join(now.select("comment_id"), "comment_id", "left_semi")
         steps = now.withColumn("step", F.lit(1)).unionByName(left.withColumn("step", F.lit(-1)))
@@ -231,7 +231,7 @@ def blocker_comment_batch(spark: SparkSession, blocker_keys: DataFrame, sink: st
             F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
             F.lit(True).alias("deleted"),
         )
-        changelog.batch_writer(sink)(on.unionByName(tomb), batch_id)
+        changelog.batch_writer(sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA)(on.unionByName(tomb), batch_id)
 
     return handle
 
@@ -249,7 +249,7 @@ def stream_blocker_comments(
     ex = Export(spark, export_root, config.ReportConfig(as_of=as_of, lookback_days=days))
     keys = reports.blocker_keys(ex)
     staged = session.scratch_path(spark, "blocker_keys")
-    keys.write.mode("overwrite").parquet(staged)
+    keys.write.parquet(staged)
     keys = spark.read.parquet(staged)
     changelog.run_available(
         comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
@@ -287,6 +287,10 @@ def current_issue_updates(pages: DataFrame, cfg: config.ReportConfig = config.Re
 
 
 def stream_current_issues(spark: SparkSession, arrivals_folder: str, checkpoint: str, sink: str) -> DataFrame:
+    """Newest listing of every issue and how often it was listed, kept current from the arriving pages."""
     session.prepare(spark)
-    changelog.run_available(current_issue_updates(page_arrivals(spark, arrivals_folder)), checkpoint, sink)
+    changelog.run_available(
+        current_issue_updates(page_arrivals(spark, arrivals_folder)), checkpoint,
+        each_batch=changelog.batch_writer(sink, ["CLAVE"], CURRENT_ISSUE_SCHEMA),
+    )
     return changelog.current(spark, sink, ["CLAVE"], CURRENT_ISSUE_SCHEMA)

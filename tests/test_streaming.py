@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from faena import schemas
 from faena.operators import comments as comments_ops
 from faena.functions import scalars
+from faena.streaming import changelog
 from faena.streaming import jobs as stream_jobs
 
 ROWS = [
@@ -74,3 +75,48 @@ def test_daily_counts_with_restart(spark, scratch):
     expected = log.groupBy(scalars.project_of(F.col("CLAVE")), F.to_date("created")).count().collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert ("C", date(2025, 7, 5)) not in {row[:2] for row in got}
+
+
+def test_late_batches_read_one_snapshot_and_what_follows(spark, scratch):
+    """Keys 0 to 4 change, vanish and come back over eight batches; batch 5 is replayed."""
+    schema, expected = "k bigint, v string, deleted boolean", {}
+    write = changelog.batch_writer(scratch, ["k"], schema, snapshot_every=3)
+    for batch in [0, 1, 2, 3, 4, 5, 5, 6, 7]:
+        rows = [(k, None if (k + batch) % 4 == 0 else f"{k}-{batch}", (k + batch) % 4 == 0) for k in range(batch % 3, 5, 2)]
+        write(spark.createDataFrame(rows, schema), batch)
+        expected |= {k: v for k, v, _ in rows}
+        found = changelog.current(spark, scratch, ["k"], schema)
+        assert {r.k: r.v for r in found.collect()} == {k: v for k, v in expected.items() if v}
+    sources = {name.rsplit("/", 2)[1] for name in found.inputFiles()}
+    assert "upto=5" in sources and "upto=2" not in sources
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
+def _stopped_and_whole(spark, scratch, rows, key, run):
+    """What a stream returns after a stop in the middle, and what it returns if all rows arrive at once."""
+    first = F.pmod(F.xxhash64(key), F.lit(2)) == 0
+    rows.filter(first).write.parquet(f"{scratch}/in/slice=0")
+    run(f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/sink")
+    rows.filter(~first).write.parquet(f"{scratch}/in/slice=1")
+    stopped = run(f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/sink").collect()
+    rows.coalesce(1).write.parquet(f"{scratch}/all/slice=0")
+    whole = run(f"{scratch}/all", f"{scratch}/checkpoint-all", f"{scratch}/sink-all").collect()
+    return sorted(map(str, stopped)), sorted(map(str, whole))
+
+
+def test_current_issues_with_restart(spark, data_dir, scratch):
+    pages = spark.read.schema(schemas.ISSUE_PAGES).parquet(f"{data_dir}/sf0.001/issue_pages.parquet")
+    stopped, whole = _stopped_and_whole(
+        spark, scratch, pages, "start_at", lambda *paths: stream_jobs.stream_current_issues(spark, *paths)
+    )
+    assert stopped == whole and stopped
+
+
+def test_blocker_comments_with_restart(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    comments = spark.read.schema(schemas.ISSUE_COMMENTS).parquet(f"{root}/issue_comments.parquet")
+    stopped, whole = _stopped_and_whole(
+        spark, scratch, comments, "exported_at", lambda *paths: stream_jobs.stream_blocker_comments(spark, root, *paths)
+    )
+    assert stopped == whole and stopped
