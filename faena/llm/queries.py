@@ -39,8 +39,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages to take: by rule, else by the reputation of their hosts, learned from what their pages hold."""
-    pages = _table(spark, folder, "pages").select("page_id", "url", url_reputation.looks_bad(F.col("html")).alias("bad"))
+    """Which pages to take: by rule, else by the reputation of their hosts, learned from the labels of the documents they show."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    pages = url_reputation.with_outcomes(pages, _table(spark, folder, "labels"))
     return url_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -3,7 +3,8 @@
 A host's share of bad pages is estimated by beta-binomial shrinkage: a suffix (`org`) is drawn towards the overall
 share, a registered domain towards its suffix, a host towards its domain, each the more, the fewer labelled pages it
 has. How strongly a level holds its members together is estimated from the data. A host is blocked when even the lower
-bound of its posterior share is too high, so a few bad pages don't block it. Everything is built-in expressions.
+bound of its posterior share is well above the overall share, so neither a few bad pages nor a corpus with many of them
+block it. Everything is built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from faena.llm.stored import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
-#: Block a host if its share of bad pages is above this with the confidence that `DEVIATIONS` stands for (97.5 %).
-MOST_BAD = 0.5
+#: Block a host if the odds that a page of it is bad are this many times the overall odds, with the confidence that
+#: `DEVIATIONS` stands for (97.5 %).
+TIMES_WORSE = 1.5
 DEVIATIONS = 1.96
 
 
@@ -62,7 +64,9 @@ def _shrunk(mean: str, strength: float) -> Column:
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
-    """The posterior share of bad pages of every host: `host`, `n` (labelled pages), `share` and its bound `low`.
+    """The posterior share of bad pages of every host: `host`, `n` (labelled pages), `share`, its bound `low`, and `usual`.
+
+    `usual` is the share of all labelled pages.
 
     `pages` has `url` and `bad` (1 or true for a bad page, null without a label). A registered domain is a host's last
     two names, a suffix its last. Hosts without labelled pages get their domain's share.
@@ -91,19 +95,22 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     share = F.col("share")
     deviation = F.sqrt(share * (1 - share) / (F.col("n") + F.lit(strength + 1)))
     return hosts.withColumn("share", _shrunk("domain_share", strength)).select(
-        "host", "n", "share", F.greatest(F.lit(0.0), share - DEVIATIONS * deviation).alias("low")
+        "host", "n", "share", F.greatest(F.lit(0.0), share - DEVIATIONS * deviation).alias("low"), F.lit(overall).alias("usual")
     )
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], most_bad: float = MOST_BAD) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], times_worse: float = TIMES_WORSE) -> DataFrame:
     """The pages with `host`, `path`, the `rule` that fits (else null) and the `verdict`, `allow` or `block`.
 
-    Where no rule fits, a host is blocked if the lower bound of its share of bad pages is above `most_bad`.
+    Where no rule fits, a host is blocked if even the lower bound of its share of bad pages has more than `times_worse`
+    times the odds of the overall share.
     Columns of `pages` by those four names are replaced; a null url, or one without `://`, has an empty host and path.
     Of equally long rules that fit, the last in alphabetical order wins. Every row is judged by itself, so repeated rows
     each stay.
     """
-    blocked = host_reputation(pages).where(F.col("low") > most_bad).select("host", F.lit("block").alias("__reputation"))
+    low, usual = F.col("low"), F.col("usual")
+    much_worse = low * (1 - usual) > times_worse * usual * (1 - low)
+    blocked = host_reputation(pages).where(much_worse).select("host", F.lit("block").alias("__reputation"))
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     rest = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
@@ -114,11 +121,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_bad: float = MOST_B
     )
 
 
-def looks_bad(html: Column) -> Column:
-    """A page's outcome where nobody has labelled it: over a tenth of the characters of its text are symbols.
+def with_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pages with `bad`: whether the document that a page shows is labelled as of low quality or as toxic.
 
-    Null for a page without text, which says nothing about its host.
+    A page shows the document whose number ends its path (`/en/825`). `labels` has `doc_id`, `quality` and `toxic`; any
+    bad label of a document counts. `bad` is null for pages without such a number or label. A column of `pages` by that
+    name is replaced.
     """
-    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>", " "), r"<[^>]*>", " ")
-    text = F.regexp_replace(text, r"\s+", "")
-    return F.when(F.length(text) > 0, F.length(F.regexp_replace(text, r"[^#*$%|!]", "")) > F.length(text) / 10)
+    bad = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
+    outcomes = (
+        labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)")
+        .groupBy(F.col("doc_id").alias("__shown"))
+        .agg(F.bool_or(bad).alias("bad"))
+    )
+    shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)/?$", 1).try_cast("bigint")
+    return pages.drop("bad").withColumn("__shown", shown).join(outcomes, "__shown", "left").drop("__shown")
