@@ -286,6 +286,7 @@ monthly_status_flow = _analysis(history.monthly_status_flow)
 comment_response_times = _analysis(history.comment_response_times)
 delivery_times = _analysis(history.delivery_times)
 dependency_schedule = _analysis(graph.dependency_schedule)
+capacity_forecast = _analysis(history.capacity_forecast)
 blocker_resolution_lag = _analysis(graph.blocker_resolution_lag)
 workload_by_project_month = _analysis(analytics.workload_by_project_month)
 workload_by_centre_forecast = _analysis(analytics.workload_by_centre_forecast)

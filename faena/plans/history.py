@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from faena import config
 from faena.operators import history as history_ops
-from faena.plans import reports
-from faena.plans.snapshot import Export
+from faena.operators import proration
+from faena.plans import analytics, reports
+from faena.plans.snapshot import Export, today
 
 
 def _as_of(ex: Export) -> Column:
@@ -129,6 +130,51 @@ def delivery_times(ex: Export) -> DataFrame:
     )
 
 
+def capacity_forecast(ex: Export, months: int = 12) -> DataFrame:
+    """Per project and coming month: planned remaining hours, the hours it can be expected to finish, and the backlog left.
+
+    A project's pace is the estimated hours of the tasks that it finished in the last full ``months``, per month; the
+    current month only counts from today. Hours beyond the pace are carried over to the next month, starting with those
+    of overdue tasks.
+    """
+    ex = ex.share_issues()
+    now = today(ex.cfg)
+    this_month = F.trunc(now, "MM")
+    tasks = proration.schedulable(analytics.last_listing(
+        ex.scoped.select("CLAVE", "issue_pos", "TIPO", "SUBTIPO", "HBS_ESTIMADAS")
+    ))
+    finished = _past_stretches(ex).filter(
+        F.col("end").isNull() & (F.col("ESTADO_AGRUPADO") == "CERRADA")
+        & (F.col("valid_from") >= F.add_months(this_month, -months)) & (F.col("valid_from") < this_month)
+    )
+    pace = finished.join(tasks, "CLAVE").groupBy("SOLUCION").agg((F.sum("HBS_ESTIMADAS") / months).alias("pace"))
+    planned = analytics.workload_by_project_month(ex).filter(F.col("MES") >= this_month).select(
+        "SOLUCION", "MES", "TOTAL_HBS_RESTANTES"
+    )
+    overdue = analytics.overdue_open_tasks(ex).groupBy("SOLUCION").agg(
+        F.coalesce(F.sum("HBS_RESTANTES"), F.lit(0.0)).alias("overdue")
+    )
+    last = planned.groupBy("SOLUCION").agg(F.max("MES").alias("last"))
+    calendar = last.join(overdue, "SOLUCION", "full").join(pace, "SOLUCION", "left").select(
+        "SOLUCION", "overdue", "pace",
+        F.explode(F.sequence(this_month, F.coalesce("last", this_month), F.expr("INTERVAL 1 MONTH"))).alias("MES"),
+    )
+    left_of_month = (F.datediff(F.last_day(now), now) + 1) / F.dayofmonth(F.last_day(now))
+    rows = calendar.join(planned, ["SOLUCION", "MES"], "left").fillna(0.0, ["TOTAL_HBS_RESTANTES", "overdue", "pace"])
+    capacity = F.col("pace") * F.when(F.col("MES") == this_month, left_of_month).otherwise(1.0)
+    # What is carried over never falls below zero: it is the running sum of the excess above its lowest point so far.
+    so_far = Window.partitionBy("SOLUCION").orderBy("MES").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("HBS_CAPACIDAD", capacity).withColumn(
+        "excess", F.sum(F.col("TOTAL_HBS_RESTANTES") - F.col("HBS_CAPACIDAD")).over(so_far)
+    )
+    lowest = F.least(-F.col("overdue"), F.min("excess").over(so_far))
+    return rows.select(
+        "SOLUCION", "MES", "TOTAL_HBS_RESTANTES", "HBS_CAPACIDAD",
+        F.when(F.col("HBS_CAPACIDAD") != 0, F.col("TOTAL_HBS_RESTANTES") / F.col("HBS_CAPACIDAD") * 100).alias("HBS_RESTANTES_PCT"),
+        (F.col("excess") - lowest).alias("ARRASTRE"),
+    )
+
+
 def daily_changes(ex: Export, days: int = 1) -> DataFrame:
     """CAMBIOS: in-scope issues whose status or responsible changed in the last days, that were commented or lost blockers.
 
