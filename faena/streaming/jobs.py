@@ -25,10 +25,13 @@ from faena.plans.snapshot import Export
 from faena.streaming import changelog
 
 
-def comment_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+BATCHES_PER_RUN = 6
+
+
+def comment_arrivals(spark: SparkSession, folder: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
     """Exported comment rows as a stream of the Parquet files arriving in ``folder``."""
     return spark.readStream.schema(schemas.ISSUE_COMMENTS).option(
-        "maxFilesPerTrigger", files_per_batch
+        "maxBytesPerTrigger", changelog.batch_bytes(spark, folder, batches)
     ).parquet(folder)
 
 
@@ -90,14 +93,14 @@ def last_comment_version_updates(arrivals: DataFrame) -> DataFrame:
 def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
     """``foreachBatch`` handler keeping the last comment of every issue.
 
-    A batch holds the comments whose newest version changed. For an issue that
-    only gained or updated comments, its new last comment is the best of its
-    previous last comment and its changed comments, so only the (per-issue)
-    last-comment table is read. An issue that may have lost its last comment,
-    because a comment id moved to another issue or was exported again at a lower
-    position, is recomputed from the versions
-    changelog; in a well-formed export that set is empty and the versions are
-    never scanned.
+    A batch holds the comments whose newest version changed. An issue that only
+    gained or updated comments gets a new last comment if the best of its changed
+    comments is not below its present one, so only the ids and positions of the
+    (per-issue) last-comment table are read. An issue that may have lost its last
+    comment, because a comment id moved to another issue or was exported again at
+    a lower position, is recomputed from the versions changelog; in a well-formed
+    export that set is empty and the versions are never scanned. Tables that grow
+    with the issues are joined by merging, so no batch collects them on the driver.
     """
     pick = F.max_by(
         F.struct("comment_id", "comment_pos", "created", "author", "body"),
@@ -105,42 +108,43 @@ def last_comment_batch(spark: SparkSession, versions_sink: str, last_sink: str):
     ).alias("m")
     cols = ["CLAVE", "comment_id", "comment_pos", "created", "author", "body"]
 
+    def best(comments: DataFrame) -> DataFrame:
+        return comments.groupBy("CLAVE").agg(pick).select("CLAVE", "m.*", F.lit(False).alias("deleted"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         changed = batch.select(*cols, F.lit(False).alias("deleted"))
         changelog.batch_writer(versions_sink, ["comment_id"], VERSION_SCHEMA)(changed, batch_id)
+        previous = changelog.current(
+            spark, last_sink, ["CLAVE"], "CLAVE string, comment_id bigint, comment_pos bigint, deleted boolean",
+            before_batch=batch_id,
+        ).select("CLAVE", F.col("comment_id").alias("_id"), F.col("comment_pos").alias("_pos")).hint("merge")
         moved = batch.select(F.explode("seen").alias("CLAVE"), F.col("CLAVE").alias("_now")).filter(
             F.col("CLAVE") != F.col("_now")
-        ).select("CLAVE").distinct()
-        previous = changelog.current(spark, last_sink, ["CLAVE"], LAST_COMMENT_SCHEMA, before_batch=batch_id)
-        lowered = previous.join(
-            batch.select("comment_id", F.col("comment_pos").alias("_pos")), "comment_id"
-        ).filter(F.coalesce(F.col("_pos") < F.col("comment_pos"), F.lit(True))).select("CLAVE")
-        moved = moved.unionByName(lowered).distinct()
-        touched = batch.select("CLAVE").distinct().join(moved, "CLAVE", "left_anti")
-        kept = previous.join(touched, "CLAVE", "left_semi").join(
-            batch.select("comment_id"), "comment_id", "left_anti"
-        ).select(*cols)
-        incremental = kept.unionByName(batch.select(*cols)).join(touched, "CLAVE", "left_semi")
-        out = incremental.groupBy("CLAVE").agg(pick).select(
-            "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body",
-            F.lit(False).alias("deleted"),
-        )
-        if not moved.isEmpty():
+        ).select("CLAVE")
+        lowered = batch.select("CLAVE", "comment_pos", F.col("comment_id").alias("_id")).join(
+            previous, ["CLAVE", "_id"]
+        ).filter(F.coalesce(F.col("comment_pos") < F.col("_pos"), F.lit(True))).select("CLAVE")
+        lost = moved.unionByName(lowered).distinct().persist()
+        out = best(batch).join(previous, "CLAVE", "left").filter(
+            F.col("_id").isNull() | (F.struct("comment_pos", "comment_id") >= F.struct("_pos", "_id"))
+        ).drop("_pos", "_id")
+        if not lost.isEmpty():
+            ids = changelog.current(
+                spark, versions_sink, ["comment_id"], "comment_id bigint, CLAVE string, deleted boolean"
+            ).join(lost, "CLAVE", "left_semi").select("comment_id")
             now = changelog.current(spark, versions_sink, ["comment_id"], VERSION_SCHEMA)
-            redone = now.join(moved, "CLAVE", "left_semi").groupBy("CLAVE").agg(pick).select(
-                "CLAVE", "m.comment_id", "m.comment_pos", "m.created", "m.author", "m.body",
-                F.lit(False).alias("deleted"),
-            )
-            gone = moved.join(redone, "CLAVE", "left_anti").select(
+            redone = best(now.join(ids, "comment_id", "left_semi"))
+            gone = lost.join(redone.hint("merge"), "CLAVE", "left_anti").select(
                 "CLAVE", F.lit(None).cast("bigint").alias("comment_id"),
                 F.lit(None).cast("bigint").alias("comment_pos"),
                 F.lit(None).cast("timestamp_ntz").alias("created"),
                 F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
                 F.lit(True).alias("deleted"),
             )
-            out = out.unionByName(redone).unionByName(gone)
+            out = out.join(lost.hint("merge"), "CLAVE", "left_anti").unionByName(redone).unionByName(gone)
         changelog.batch_writer(last_sink, ["CLAVE"], LAST_COMMENT_SCHEMA)(out, batch_id)
+        lost.unpersist()
         batch.unpersist()
 
     return handle

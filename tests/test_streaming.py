@@ -4,7 +4,8 @@ The comment rows are made up for the test: repeated exports, an edited copy, a
 late row, a comment id reused on another issue, and unreadable dates.
 """
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -120,3 +121,22 @@ def test_blocker_comments_with_restart(spark, data_dir, scratch):
         spark, scratch, comments, "exported_at", lambda *paths: stream_jobs.stream_blocker_comments(spark, root, *paths)
     )
     assert stopped == whole and stopped
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def _comments_in_many_files(spark, folder):
+    """48 made-up comments on four issues of two projects, in 24 files."""
+    part = [(i, f"{'AB'[i % 2]}-{i % 4}", i, "2025-07-01T10:00:00.000+0000", None, "ana", f"text {i}",
+             datetime(2025, 7, 1, 9) + timedelta(minutes=i)) for i in range(48)]
+    write_arrivals(spark, f"{folder}-once", [part])
+    spark.read.parquet(f"{folder}-once/slice=0000").repartition(24).write.parquet(f"{folder}/slice=0000")
+
+
+def test_last_comment_takes_many_files_in_few_batches(spark, scratch):
+    _comments_in_many_files(spark, f"{scratch}/in")
+    got = stream_jobs.stream_last_comment(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink").collect()
+    assert {r.CLAVE: r.comment_id for r in got} == {"A-0": 44, "B-1": 45, "A-2": 46, "B-3": 47}
+    assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
