@@ -214,28 +214,22 @@ def blocker_comment_batch(spark: SparkSession, blocker_keys: DataFrame, sink: st
     """``foreachBatch`` handler keeping the comments whose newest version is on a blocker.
 
     A changed comment on a blocker is written; a changed comment that was on a
-    blocker before but no longer is gets a tombstone. Only the (small) sink of
-    blocker comments is read, never the whole comment log.
+    blocker before but no longer is gets a tombstone. Only the ids in the (small)
+    sink of blocker comments are read, never the whole comment log. The batch is
+    used once, since each use would update the stream's state again.
     """
-    keys = blocker_keys.select(F.col("CLAVE_BLOQUEO").alias("_k"))
+    keys = blocker_keys.select(F.col("CLAVE_BLOQUEO").alias("CLAVE")).distinct().withColumn("_on", F.lit(True))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        on = batch.join(keys, F.col("CLAVE") == F.col("_k"), "left_semi").select(
-            "comment_id", "CLAVE", "created", "author", "body", F.lit(False).alias("deleted")
+        before = changelog.current(
+            spark, sink, ["comment_id"], "comment_id bigint, deleted boolean", before_batch=batch_id
+        ).withColumn("_was", F.lit(True))
+        found = batch.join(keys, "CLAVE", "left").join(before, "comment_id", "left").filter("_on OR _was").select(
+            "comment_id",
+            *[F.when(F.col("_on"), F.col(c)).alias(c) for c in ("CLAVE", "created", "author", "body")],
+            F.col("_on").isNull().alias("deleted"),
         )
-        off = batch.join(keys, F.col("CLAVE") == F.col("_k"), "left_anti").select("comment_id")
-        if changelog.exists(spark, sink):
-            before = changelog.current(spark, sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA, before_batch=batch_id)
-            off = off.join(before.select("comment_id"), "comment_id", "left_semi")
-        else:
-            off = off.limit(0)
-        tomb = off.select(
-            "comment_id", F.lit(None).cast("string").alias("CLAVE"),
-            F.lit(None).cast("timestamp_ntz").alias("created"),
-            F.lit(None).cast("string").alias("author"), F.lit(None).cast("string").alias("body"),
-            F.lit(True).alias("deleted"),
-        )
-        changelog.batch_writer(sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA)(on.unionByName(tomb), batch_id)
+        changelog.batch_writer(sink, ["comment_id"], BLOCKER_COMMENT_SCHEMA)(found, batch_id)
 
     return handle
 

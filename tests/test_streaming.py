@@ -140,3 +140,23 @@ def test_last_comment_takes_many_files_in_few_batches(spark, scratch):
     got = stream_jobs.stream_last_comment(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink").collect()
     assert {r.CLAVE: r.comment_id for r in got} == {"A-0": 44, "B-1": 45, "A-2": 46, "B-3": 47}
     assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
+
+
+def test_blocker_comments_use_each_batch_once(spark, scratch):
+    """A second use of a streamed batch would update the state store again. Comment 1 leaves the blocker."""
+    uses = spark.sparkContext.accumulator(0)
+
+    def counted(comment_id):
+        uses.add(1)
+        return comment_id
+
+    keys = spark.createDataFrame([("A-1",)], "CLAVE_BLOQUEO string")
+    handle = stream_jobs.blocker_comment_batch(spark, keys, f"{scratch}/sink")
+    count = F.udf(counted, "bigint").asNondeterministic()
+    for number, issues in enumerate([["A-1", "A-1", "B-1"], ["A-1", "B-1", "B-1"]]):
+        rows = [(i, key, datetime(2025, 7, 1), "ana", f"text {number}") for i, key in enumerate(issues)]
+        batch = spark.createDataFrame(rows, "comment_id bigint, CLAVE string, created timestamp_ntz, author string, body string")
+        handle(batch.withColumn("comment_id", count("comment_id")), number)
+    found = changelog.current(spark, f"{scratch}/sink", ["comment_id"], stream_jobs.BLOCKER_COMMENT_SCHEMA)
+    assert [(r.comment_id, r.CLAVE, r.body) for r in found.collect()] == [(0, "A-1", "text 1")]
+    assert uses.value == 6
