@@ -160,3 +160,10 @@ def test_blocker_comments_use_each_batch_once(spark, scratch):
     found = changelog.current(spark, f"{scratch}/sink", ["comment_id"], stream_jobs.BLOCKER_COMMENT_SCHEMA)
     assert [(r.comment_id, r.CLAVE, r.body) for r in found.collect()] == [(0, "A-1", "text 1")]
     assert uses.value == 6
+
+
+def test_daily_counts_take_many_files_in_few_batches(spark, scratch):
+    _comments_in_many_files(spark, f"{scratch}/in")
+    got = stream_jobs.stream_daily_comment_counts(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink").collect()
+    assert sorted(map(tuple, got)) == [("A", date(2025, 7, 1), 24), ("B", date(2025, 7, 1), 24)]
+    assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
