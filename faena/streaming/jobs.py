@@ -35,10 +35,10 @@ def comment_arrivals(spark: SparkSession, folder: str, batches: int = BATCHES_PE
     ).parquet(folder)
 
 
-def page_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def page_arrivals(spark: SparkSession, folder: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
     """Export pages as a stream of the Parquet files arriving in ``folder``."""
     return spark.readStream.schema(schemas.ISSUE_PAGES).option(
-        "maxFilesPerTrigger", files_per_batch
+        "maxBytesPerTrigger", changelog.batch_bytes(spark, folder, batches)
     ).parquet(folder)
 
 

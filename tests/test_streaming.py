@@ -167,3 +167,15 @@ def test_daily_counts_take_many_files_in_few_batches(spark, scratch):
     got = stream_jobs.stream_daily_comment_counts(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink").collect()
     assert sorted(map(tuple, got)) == [("A", date(2025, 7, 1), 24), ("B", date(2025, 7, 1), 24)]
     assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
+
+
+def test_current_issues_take_many_files_in_few_batches(spark, scratch):
+    """24 made-up pages, a file each, that list the same issue."""
+    pages = spark.range(24).selectExpr(
+        "id AS start_at", "1L AS max_results", "24L AS total", "TIMESTAMP '2025-07-31 23:00:00' AS fetched_at",
+        "array(named_struct('id', '1', 'key', 'A-1', 'fields', '{}')) AS issues",
+    )
+    pages.repartitionByRange(24, "start_at").write.parquet(f"{scratch}/in/slice=0")
+    got = stream_jobs.stream_current_issues(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink").collect()
+    assert [(r.CLAVE, r.issue_pos, r.listings) for r in got] == [("A-1", 23, 24)]
+    assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
