@@ -1,9 +1,9 @@
 """Streaming jobs that keep report tables current while data arrives.
 
 Each job reads a folder where exported files arrive (comments, or issue pages),
-keeps its per-key state in Spark's state store across micro-batches, and writes
-every batch's changed keys to an exactly-once changelog sink (see
-``faena.streaming.changelog``). All state is a ``max`` of a struct ordered by
+keeps its per-key state in Spark's state store across micro-batches (the daily
+comment counts keep theirs in the sink), and writes every batch's changed keys to
+an exactly-once changelog sink (see ``faena.streaming.changelog``). All state is a ``max`` of a struct ordered by
 the fields that rank versions, so the final table does not depend on the order
 in which files arrive or on where batch boundaries fall. Restarting with the
 same checkpoint folder continues where the last run stopped.
@@ -163,39 +163,75 @@ def stream_last_comment(spark: SparkSession, arrivals_folder: str, checkpoint: s
 
 # -- comments per project and day ---------------------------------------------------
 
-COMMENT_DAY_SCHEMA = "comment_id bigint, SOLUCION string, day date"
+COMMENT_RANK_SCHEMA = (
+    "comment_id bigint, exported_at timestamp, updated_at timestamp_ntz, body string, CLAVE string, "
+    "comment_pos bigint, created timestamp_ntz"
+)
+COMMENT_DAY_SCHEMA = "comment_id bigint, exported_at timestamp, updated_at timestamp_ntz, SOLUCION string, day date"
 DAILY_STEP_SCHEMA = "SOLUCION string, day date, step bigint, batch_id bigint"
 
 
-def daily_comment_batch(spark: SparkSession, days_sink: str, steps_sink: str):
+def daily_comment_batch(spark: SparkSession, versions_sink: str, days_sink: str, steps_sink: str):
     """``foreachBatch`` handler that counts comments per project and day as their newest versions change.
 
-    A changed comment adds one to the group of its new version and takes one from that of its previous version, so it
-    counts once however often and wherever it is exported. Each batch writes its steps, which replace those of an
-    earlier attempt at the same batch; a count is the sum of its steps.
+    A comment whose newest version changes adds one to the group of its new version and takes one from that of its
+    previous version, so it counts once however often and wherever it is exported. Each batch writes its steps, which
+    replace those of an earlier attempt at the same batch; a count is the sum of its steps.
+
+    Earlier batches are read without their texts: times of export and edit decide between almost all versions. Where
+    these are equal and the groups differ, the greater text decides, and only then the stored versions are read.
     """
+    def newest(versions: DataFrame) -> DataFrame:
+        best = F.max(F.struct("exported_at", "updated_at", "body", "CLAVE", "comment_pos", "created")).alias("m")
+        return versions.groupBy("comment_id").agg(best).select("comment_id", "m.*")
+
+    def with_group(versions: DataFrame) -> DataFrame:
+        return versions.select(
+            "comment_id", "exported_at", "updated_at",
+            scalars.project_of(F.col("CLAVE")).alias("SOLUCION"), F.to_date("created").alias("day"),
+        )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = batch.select(
-            "comment_id", scalars.project_of(F.col("CLAVE")).alias("SOLUCION"), F.to_date("created").alias("day")
+        changelog.batch_writer(versions_sink)(newest(batch), batch_id)
+        arrived = spark.read.schema(COMMENT_RANK_SCHEMA).parquet(f"{versions_sink}/batch_id={batch_id}")
+        # Few comments arrive again, so the earlier rows are cut to them by hashing, before any sort.
+        before = changelog.current(spark, days_sink, ["comment_id"], COMMENT_DAY_SCHEMA, before_batch=batch_id).join(
+            arrived.select("comment_id").hint("shuffle_hash"), "comment_id", "left_semi"
+        ).select(
+            "comment_id", F.struct("exported_at", "updated_at").alias("_rank"),
+            F.col("SOLUCION").alias("old_SOLUCION"), F.col("day").alias("old_day"),
         ).persist()
-        changelog.batch_writer(days_sink, ["comment_id"], COMMENT_DAY_SCHEMA)(now, batch_id)
-        before = changelog.current(spark, days_sink, ["comment_id"], COMMENT_DAY_SCHEMA, before_batch=batch_id)
-        left = before.join(now.select("comment_id"), "comment_id", "left_semi")
-        steps = now.withColumn("step", F.lit(1)).unionByName(left.withColumn("step", F.lit(-1)))
-        steps = steps.filter(F.col("day").isNotNull()).groupBy("SOLUCION", "day").agg(F.sum("step").alias("step"))
+        rank, known = F.struct("exported_at", "updated_at"), with_group(arrived).join(before, "comment_id", "left")
+        changed = known.filter(F.col("_rank").isNull() | (rank > F.col("_rank"))).drop("_rank")
+        same_group = F.struct("SOLUCION", "day").eqNullSafe(F.struct("old_SOLUCION", "old_day"))
+        tied = known.filter((rank == F.col("_rank")) & ~same_group).select("comment_id", "old_SOLUCION", "old_day")
+        if tied.count():
+            stored = spark.read.schema(f"{COMMENT_RANK_SCHEMA}, batch_id bigint").parquet(versions_sink)
+            rivals = stored.filter(F.col("batch_id") <= batch_id).join(tied, "comment_id", "left_semi")
+            changed = changed.unionByName(with_group(newest(rivals)).join(tied, "comment_id"))
+        changelog.batch_writer(days_sink, ["comment_id"], COMMENT_DAY_SCHEMA)(changed, batch_id)
+        before.unpersist()
+        written = spark.read.schema(f"{COMMENT_DAY_SCHEMA}, old_SOLUCION string, old_day date").parquet(
+            f"{days_sink}/batch_id={batch_id}"
+        )
+        steps = written.select("SOLUCION", "day", F.lit(1).alias("step")).unionByName(
+            written.select(F.col("old_SOLUCION").alias("SOLUCION"), F.col("old_day").alias("day"), F.lit(-1).alias("step"))
+        ).filter(F.col("day").isNotNull()).groupBy("SOLUCION", "day").agg(F.sum("step").alias("step"))
         changelog.batch_writer(steps_sink)(steps.filter(F.col("step") != 0), batch_id)
-        now.unpersist()
 
     return handle
 
 
 def stream_daily_comment_counts(spark: SparkSession, arrivals_folder: str, checkpoint: str, sink: str) -> DataFrame:
-    """Comments per project and creation day, each comment once in its newest version, kept current from the stream."""
+    """Comments per project and creation day, each comment once in its newest version, kept current from the stream.
+
+    What a restart needs lies in ``sink``, so the stream itself keeps no state.
+    """
     session.prepare(spark)
-    days, steps = f"{sink}/days", f"{sink}/steps"
+    versions, days, steps = f"{sink}/versions", f"{sink}/days", f"{sink}/steps"
     changelog.run_available(
-        comment_version_updates(comment_arrivals(spark, arrivals_folder)), checkpoint,
-        each_batch=daily_comment_batch(spark, days, steps),
+        comments_ops.comment_versions(comment_arrivals(spark, arrivals_folder)), checkpoint,
+        each_batch=daily_comment_batch(spark, versions, days, steps),
     )
     if not changelog.exists(spark, steps):
         return spark.createDataFrame([], "SOLUCION string, day date, comments bigint")

@@ -169,6 +169,35 @@ def test_daily_counts_take_many_files_in_few_batches(spark, scratch):
     assert 1 < _batches(f"{scratch}/cp") <= 2 * stream_jobs.BATCHES_PER_RUN
 
 
+def test_daily_counts_read_no_texts_of_earlier_batches(spark, scratch):
+    """Comment 1 arrives again and comment 2 is new. Damaged files stand for the texts, which no reader may need."""
+    parts = [[ROWS[0]], [(*ROWS[0][:7], datetime(2025, 7, 2)), ROWS[1]]]
+    write_arrivals(spark, f"{scratch}/in", parts)
+    handle = stream_jobs.daily_comment_batch(spark, *[f"{scratch}/{name}" for name in ("versions", "days", "steps")])
+    for number in range(2):
+        arrived = spark.read.parquet(f"{scratch}/in/slice={number:04d}")
+        handle(comments_ops.comment_versions(arrived), number)
+        for name in os.listdir(f"{scratch}/versions/batch_id={number}"):
+            with open(f"{scratch}/versions/batch_id={number}/{name}", "w") as file:
+                file.write("damaged for the test")
+    steps = spark.read.parquet(f"{scratch}/steps").select("SOLUCION", "day", "step").collect()
+    assert sorted(map(tuple, steps)) == [("A", date(2025, 7, 1), 1), ("A", date(2025, 7, 2), 1)]
+
+
+def test_daily_counts_keep_no_stream_state_and_settle_ties_by_text(spark, scratch):
+    """Made-up copies of one export and edit that differ in text and project arrive apart: the greater text counts."""
+    exported, created = datetime(2025, 7, 5, 9), "2025-07-05T10:00:00.000+0000"
+    copies = [(1, "A-1", 1, created, None, "ana", "m", exported), (1, "B-1", 1, created, None, "ana", "k", exported),
+              (1, "C-1", 1, created, None, "ana", "z", exported), (1, "D-1", 1, created, None, "ana", "b", exported)]
+    expected = ["A", "A", "C", "C"]
+    for number, copy in enumerate(copies):
+        write_arrivals(spark, f"{scratch}/part{number}", [[copy]])
+        spark.read.parquet(f"{scratch}/part{number}/slice=0000").write.parquet(f"{scratch}/in/slice={number:04d}")
+        got = stream_jobs.stream_daily_comment_counts(spark, f"{scratch}/in", f"{scratch}/cp", f"{scratch}/sink")
+        assert list(map(tuple, got.collect())) == [(expected[number], date(2025, 7, 5), 1)]
+    assert not os.path.exists(f"{scratch}/cp/state")
+
+
 def test_current_issues_take_many_files_in_few_batches(spark, scratch):
     """24 made-up pages, a file each, that list the same issue."""
     pages = spark.range(24).selectExpr(
